@@ -94,9 +94,12 @@ def add_calendar_partitions(df: DataFrame) -> DataFrame:
     )
 
 
-def clean(df: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
-    """Cleaning without dedup: one projection producing the curated columns."""
-    raw = df.select(*RAW_COLUMNS)
+def clean(
+    df: DataFrame, date_formats: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Cleaning without dedup: one projection producing the curated columns (plus any
+    ``keep`` columns carried through unchanged)."""
+    raw = df.select(*RAW_COLUMNS, *keep)
     out = (
         raw.transform(lambda d: parse_dates(d, date_formats))
         .transform(normalize_currency)
@@ -104,7 +107,7 @@ def clean(df: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame
         .transform(add_line_total)
         .transform(add_calendar_partitions)
     )
-    return out.select(*CURATED_COLUMNS)
+    return out.select(*CURATED_COLUMNS, *keep)
 
 
 def clean_orders(df: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
