@@ -75,10 +75,13 @@ def pandas_rows(pdf: pd.DataFrame, cols):
     return _rows(recs, cols)
 
 
-def assert_same(df, pdf: pd.DataFrame):
+def assert_same(df, expected):
     cols, got = spark_rows(df)
-    assert list(pdf.columns) == cols, (list(pdf.columns), cols)
-    want = pandas_rows(pdf, cols)
+    assert list(expected.columns) == cols, (list(expected.columns), cols)
+    if hasattr(expected, "rows"):
+        want = _rows([dict(zip(cols, r)) for r in expected.rows], cols)
+    else:
+        want = pandas_rows(expected, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
