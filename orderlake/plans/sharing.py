@@ -24,8 +24,12 @@ REVENUE_EXPORT_SCHEMA = T.StructType([
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its header; empty fields are null, quoted empties are ''."""
-    return (spark.read.schema(schema).option("header", "true").option("nullValue", "")
+    """Read an export back with its header; empty fields are null, quoted empties are ''.
+
+    The parser hands an unquoted empty field over as ``nullValue``; a marker that cannot
+    occur in the text keeps it apart from a quoted empty string.
+    """
+    return (spark.read.schema(schema).option("header", "true").option("nullValue", "\u0000")
             .option("emptyValue", "").csv(path))
 
 
