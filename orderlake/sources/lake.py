@@ -128,8 +128,11 @@ def register_table(
     """Make the folder at ``path`` queryable as ``name`` and pick up its partitions.
 
     An existing registration pointing at ``path`` is kept and only its partition list is
-    refreshed, so running this after every publish is cheap.
+    refreshed, so running this after every publish is cheap; one pointing elsewhere is
+    re-pointed (dropping an external table's entry leaves its files alone).
     """
+    if spark.catalog.tableExists(name) and _normalize(table_location(spark, name)) != _normalize(path):
+        spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
@@ -141,6 +144,18 @@ def register_table(
     return spark.table(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def _normalize(path: str | None) -> str:
+    p = (path or "").rstrip("/")
+    return p[len("file:"):].lstrip("/") if p.startswith("file:") else p.lstrip("/")
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Save a result as CSV files with one header row each; nulls are empty fields."""
     (
