@@ -98,3 +98,129 @@ def discover_partitions(spark: SparkSession, root: str) -> DataFrame:
     drops = OrderLake(spark, root).order_drops
     return drops.groupBy("region", "date").agg(
         F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("rows"))
+
+
+# DuckDB statements of the audits, used to test the plans above.
+_OTHER_RAW = ("customer_id, product_id, product_name, quantity, unit_price, currency, order_date, "
+              "store_id, payment_method, status, region, date")
+
+DEDUP_AUDIT_SQL = f"""
+WITH per_key AS (
+  SELECT order_id, count(*) AS n, count(DISTINCT ({_OTHER_RAW})) AS versions
+  FROM order_drops GROUP BY order_id
+)
+SELECT sum(n)::BIGINT AS rows_before, count(*)::BIGINT AS rows_after,
+  (sum(n) - count(*))::BIGINT AS duplicates_removed,
+  count_if(n >= 2)::BIGINT AS repeated_keys, count_if(versions >= 2)::BIGINT AS conflicting_keys
+FROM per_key
+"""
+
+
+def _defects_sql() -> str:
+    from orderlake.plans.rebuild import currency_sql, order_date_sql, price_sql
+
+    cur = currency_sql("currency")
+    return f"""
+SELECT store_id, date, count(*)::BIGINT AS rows,
+  (count(*) - count(DISTINCT order_id) - max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END))::BIGINT
+    AS duplicate_rows,
+  count_if({order_date_sql("order_date")} IS NULL)::BIGINT AS date_unparsed,
+  count_if(({cur}) IS NULL)::BIGINT AS currency_invalid,
+  count_if(({cur}) IS NOT NULL AND NOT regexp_matches({cur}, '^[A-Z]{{3}}$'))::BIGINT AS currency_not_iso,
+  count_if(({price_sql("unit_price")}) IS NULL)::BIGINT AS price_missing,
+  count_if(quantity IS NULL)::BIGINT AS quantity_missing,
+  count_if(quantity < 1)::BIGINT AS quantity_below_one,
+  count_if(customer_id IS NULL)::BIGINT AS customer_missing
+FROM order_drops GROUP BY store_id, date
+"""
+
+
+DEFECT_RATES_BY_STORE_DAY_SQL = _defects_sql()
+
+PRODUCT_NAME_VARIANTS_SQL = """
+WITH per_name AS (
+  SELECT product_id, product_name, count(*) AS n FROM order_drops
+  WHERE product_id IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+                               ORDER BY (product_name IS NULL), n DESC, product_name) AS rk
+  FROM per_name
+)
+SELECT product_id, count(product_name)::BIGINT AS names, sum(n)::BIGINT AS rows,
+  max(CASE WHEN rk = 1 THEN product_name END) AS canonical_name,
+  max(CASE WHEN rk = 1 THEN n END) / sum(CASE WHEN product_name IS NOT NULL THEN n END) AS canonical_share
+FROM ranked GROUP BY product_id HAVING count(product_name) >= 2
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT {casts} FROM order_drops) ON COLUMNS(*) INTO NAME column_name VALUE value
+), nulls AS (
+  SELECT column_name, n FROM (SELECT {null_counts} FROM order_drops)
+  UNPIVOT (n FOR column_name IN ({names}))
+)
+SELECT n.column_name,
+  (SELECT count(*) FROM order_drops)::BIGINT - n.n::BIGINT AS non_null,
+  n.n::BIGINT AS nulls,
+  coalesce(count(DISTINCT l.value), 0)::BIGINT AS distinct_values,
+  CAST(min(length(l.value)) AS INTEGER) AS min_length,
+  CAST(max(length(l.value)) AS INTEGER) AS max_length,
+  coalesce(count_if(regexp_full_match(l.value, '\\s*')), 0)::BIGINT AS empty_or_blank
+FROM nulls n LEFT JOIN long l ON l.column_name = n.column_name
+GROUP BY n.column_name, n.n
+""".format(
+    casts=", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in RAW_COLUMNS + ["source_file"]),
+    null_counts=", ".join(f"count_if({c} IS NULL) AS {c}" for c in RAW_COLUMNS + ["source_file"]),
+    names=", ".join(RAW_COLUMNS + ["source_file"]),
+)
+
+
+def _text_sql(col: str, expr_cols: str) -> str:
+    return f"SELECT {col}, {expr_cols}, count(*)::BIGINT AS rows FROM order_drops GROUP BY {col}"
+
+
+def _catalog_sqls() -> tuple[str, str, str]:
+    from orderlake.plans.rebuild import currency_sql, order_date_sql, price_sql
+
+    cur = currency_sql("currency")
+    ts = order_date_sql("order_date")
+    fmt = " ".join(
+        f"WHEN {order_date_sql_one(f)} IS NOT NULL THEN '{f.replace(chr(39), chr(39) * 2)}'"
+        for f in ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm", "MM-dd-yyyy"))
+    price = price_sql("unit_price")
+    return (
+        _text_sql("currency", f"{cur} AS currency_clean, ({cur}) IS NULL AS currency_invalid"),
+        _text_sql("order_date", f"{ts} AS order_date_parsed, ({ts}) IS NULL AS date_parse_failed, "
+                                f"CASE {fmt} END AS matched_format"),
+        _text_sql("unit_price", f"{price} AS price, ({price}) IS NULL AS price_missing"),
+    )
+
+
+def order_date_sql_one(fmt: str, col: str = "order_date") -> str:
+    shapes = {
+        "yyyy-MM-dd'T'HH:mm:ss": ("[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", 1, "%Y-%m-%dT%H:%M:%S"),
+        "yyyy-MM-dd HH:mm:ss": ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", 1, "%Y-%m-%d %H:%M:%S"),
+        "dd/MM/yyyy HH:mm": ("[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}", 7, "%d/%m/%Y %H:%M"),
+        "MM-dd-yyyy": ("[0-9]{2}-[0-9]{2}-[0-9]{4}", 7, "%m-%d-%Y"),
+    }
+    rx, year_at, strp = shapes[fmt]
+    return (f"(CASE WHEN regexp_full_match({col}, '{rx}') AND substr({col}, {year_at}, 4) <> '0000' "
+            f"THEN try_strptime({col}, '{strp}') END)")
+
+
+NORMALIZE_CURRENCY_SQL, PARSE_ORDER_DATES_SQL, COERCE_PRICE_SQL = _catalog_sqls()
+
+RESENT_ORDERS_SQL = f"""
+SELECT order_id, count(DISTINCT source_file)::BIGINT AS files,
+  count(DISTINCT ({_OTHER_RAW}))::BIGINT AS versions,
+  count(DISTINCT status)::BIGINT AS statuses,
+  min(date) AS first_drop_date, max(date) AS last_drop_date,
+  order_id IN (SELECT order_id FROM published_orders WHERE order_id IS NOT NULL) AS in_published
+FROM order_drops WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(DISTINCT source_file) >= 2
+"""
+
+DISCOVER_PARTITIONS_SQL = """
+SELECT region, date, count(DISTINCT source_file)::BIGINT AS files, count(*)::BIGINT AS rows
+FROM order_drops GROUP BY region, date
+"""

@@ -103,3 +103,69 @@ def retry_file_detection(spark: SparkSession, root: str) -> DataFrame:
     ranked = files.withColumn("_pos", F.row_number().over(w)).withColumn(
         "original_file", F.first("source_file").over(w))
     return ranked.where(F.col("_pos") > 1).select("source_file", "original_file", "rows")
+
+
+# DuckDB statements of the file audits, used to test the plans above.
+DROP_FILE_RECONCILIATION_SQL = """
+WITH found AS (
+  SELECT source_file, count(*) AS n FROM (
+    SELECT source_file FROM order_drops UNION ALL SELECT source_file FROM order_json_lines)
+  GROUP BY source_file
+)
+SELECT d.source_file, d.declared_rows, coalesce(f.n, 0)::BIGINT AS found,
+  (coalesce(f.n, 0) - d.declared_rows)::BIGINT AS difference,
+  CASE WHEN coalesce(f.n, 0) = 0 THEN 'missing' WHEN d.declared_rows IS NULL THEN 'undeclared'
+       WHEN coalesce(f.n, 0) = d.declared_rows THEN 'match' ELSE 'mismatch' END AS status
+FROM drop_files d LEFT JOIN found f ON d.source_file = f.source_file
+"""
+
+LATE_ARRIVING_FILES_SQL = """
+WITH f AS (
+  SELECT source_file, region, drop_date, arrived_at,
+    CAST(drop_date AS DATE)::TIMESTAMP AS day_start,
+    CAST(drop_date AS DATE)::TIMESTAMP + INTERVAL 26 HOUR AS due,
+    CAST(timezone('UTC', arrived_at) AS TIMESTAMP) AS at_utc
+  FROM drop_files
+)
+SELECT source_file, region, drop_date, arrived_at,
+  CASE WHEN at_utc > due THEN 'late' ELSE 'early' END AS status,
+  CASE WHEN at_utc > due THEN (epoch_us(at_utc) - epoch_us(due)) / 3.6e9
+       ELSE (epoch_us(at_utc) - epoch_us(day_start)) / 3.6e9 END AS hours_off
+FROM f WHERE at_utc > due OR at_utc < day_start
+"""
+
+BOOKMARK_ANOMALIES_SQL = """
+SELECT b.source_file, count(*)::BIGINT AS entries, count(committed_at)::BIGINT AS commits,
+  count_if(committed_at IS NULL)::BIGINT AS failures,
+  b.source_file IN (SELECT source_file FROM drop_files) AS in_manifest,
+  min(committed_at) AS first_commit
+FROM bookmark_log b GROUP BY b.source_file
+HAVING count(*) >= 2 OR count(committed_at) = 0
+    OR b.source_file NOT IN (SELECT source_file FROM drop_files)
+"""
+
+PENDING_FILES_SQL = """
+SELECT d.source_file, d.region, d.drop_date, d.arrived_at,
+  (SELECT count(*) FROM bookmark_log b WHERE b.source_file = d.source_file
+                                        AND b.committed_at IS NULL)::BIGINT AS failed_attempts,
+  split_part(d.source_file, '/', 1) AS zone
+FROM drop_files d
+WHERE d.source_file NOT IN (SELECT source_file FROM bookmark_log WHERE committed_at IS NOT NULL)
+"""
+
+RETRY_FILE_DETECTION_SQL = """
+WITH content AS (
+  SELECT source_file, count(*)::BIGINT AS rows,
+    list_sort(list(to_json(struct_pack(order_id, customer_id, product_id, product_name, quantity,
+      unit_price, currency, order_date, store_id, payment_method, status, region, date)))) AS body
+  FROM order_drops GROUP BY source_file
+), files AS (
+  SELECT c.*, d.arrived_at FROM content c JOIN drop_files d USING (source_file)
+), ranked AS (
+  SELECT source_file, rows,
+    first_value(source_file) OVER (PARTITION BY body ORDER BY arrived_at, source_file) AS original_file,
+    row_number() OVER (PARTITION BY body ORDER BY arrived_at, source_file) AS pos
+  FROM files
+)
+SELECT source_file, original_file, rows FROM ranked WHERE pos > 1
+"""

@@ -84,9 +84,39 @@ def backfill_date_range(spark: SparkSession, root: str) -> DataFrame:
     return backfill_range(spark, root, target, "2025-09-01", "2025-10-31")
 
 
+# DuckDB forms of the cleaning rules, used by the statements that test the plans.
+def order_date_sql(col: str) -> str:
+    """Timestamp of the first matching store layout, else NULL."""
+    return f"""coalesce(
+      CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                AND substr({col}, 1, 4) <> '0000'
+           THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%S') END,
+      CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                AND substr({col}, 1, 4) <> '0000'
+           THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+                AND substr({col}, 7, 4) <> '0000'
+           THEN try_strptime({col}, '%d/%m/%Y %H:%M') END,
+      CASE WHEN regexp_full_match({col}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                AND substr({col}, 7, 4) <> '0000'
+           THEN try_strptime({col}, '%m-%d-%Y') END)"""
+
+
+def price_sql(col: str) -> str:
+    """The trimmed text read as a double when it is a number, NaN or Infinity, else NULL."""
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"OR regexp_full_match(lower({t}), '[+-]?(nan|inf|infinity)') THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def currency_sql(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL OR trim({col}, ' ') = '' THEN NULL "
+            f"ELSE upper(regexp_replace({col}, '[^A-Za-z]', '', 'g')) END")
+
+
 # DuckDB statement of the rebuilt curated rows over the tables ``order_drops`` and
 # ``drop_files``: latest arrival wins, then the greatest file name, then the row's values.
-REBUILT_ORDERS_SQL = r"""
+REBUILT_ORDERS_SQL = f"""
 WITH arrived AS (
   SELECT o.*, f.arrived_at
   FROM order_drops o LEFT JOIN (SELECT source_file, arrived_at FROM drop_files) f
@@ -101,34 +131,13 @@ WITH arrived AS (
                order_date NULLS FIRST, store_id NULLS FIRST, payment_method NULLS FIRST,
                status NULLS FIRST, region NULLS FIRST, date NULLS FIRST) AS rn
     FROM arrived) WHERE rn = 1
-), parsed AS (
-  SELECT *,
-    coalesce(
-      CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
-                AND substr(order_date, 1, 4) <> '0000'
-           THEN try_strptime(order_date, '%Y-%m-%dT%H:%M:%S') END,
-      CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                AND substr(order_date, 1, 4) <> '0000'
-           THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END,
-      CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
-                AND substr(order_date, 7, 4) <> '0000'
-           THEN try_strptime(order_date, '%d/%m/%Y %H:%M') END,
-      CASE WHEN regexp_full_match(order_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
-                AND substr(order_date, 7, 4) <> '0000'
-           THEN try_strptime(order_date, '%m-%d-%Y') END
-    ) AS ts,
-    regexp_replace(unit_price, '^\s+|\s+$', '', 'g') AS price_text
-  FROM latest
 ), cleaned AS (
   SELECT order_id, customer_id, product_id, product_name, quantity,
-    CASE WHEN regexp_full_match(price_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              OR regexp_full_match(lower(price_text), '[+-]?(nan|inf|infinity)')
-         THEN TRY_CAST(price_text AS DOUBLE) END AS unit_price,
+    {price_sql("unit_price")} AS unit_price,
     currency, order_date, store_id, payment_method, status, region, date,
-    ts AS order_date_parsed,
-    CASE WHEN currency IS NULL OR trim(currency, ' ') = '' THEN NULL
-         ELSE upper(regexp_replace(currency, '[^A-Za-z]', '', 'g')) END AS currency_clean
-  FROM parsed
+    {order_date_sql("order_date")} AS order_date_parsed,
+    {currency_sql("currency")} AS currency_clean
+  FROM latest
 )
 SELECT order_id, customer_id, product_id, product_name, quantity, unit_price, currency,
   order_date, store_id, payment_method, status, region, date, order_date_parsed,
