@@ -155,3 +155,14 @@ def with_rebuilt(sql: str) -> str:
     if body[:5].upper() == "WITH ":
         return f"WITH rebuilt AS ({REBUILT_ORDERS_SQL}),\n{body[5:]}"
     return f"WITH rebuilt AS ({REBUILT_ORDERS_SQL})\n{body}"
+
+# DuckDB statement of the backfill of 2025-09-01..2025-10-31 onto the published table.
+BACKFILL_DATE_RANGE_SQL = f"""
+WITH order_drops AS (SELECT * FROM order_drops WHERE date BETWEEN '2025-09-01' AND '2025-10-31'),
+rebuilt AS ({REBUILT_ORDERS_SQL})
+SELECT * FROM rebuilt
+UNION ALL
+SELECT p.* FROM published_orders p
+WHERE NOT EXISTS (SELECT 1 FROM rebuilt b WHERE b.region IS NOT DISTINCT FROM p.region
+                  AND b.year IS NOT DISTINCT FROM p.year AND b.month IS NOT DISTINCT FROM p.month)
+"""

@@ -95,3 +95,69 @@ def row_count_drift(spark: SparkSession, root: str) -> DataFrame:
     out = reports.select("timestamp_utc", "target_path", "row_count", prev.alias("previous_row_count"))
     change = F.col("row_count") - F.col("previous_row_count")
     return out.select("*", change.alias("change"), F.coalesce(change < 0, F.lit(False)).alias("shrank"))
+
+
+# DuckDB statements of the report-history analyses, used to test the plans above.
+FLATTEN_QUALITY_REPORTS_SQL = """
+SELECT q.timestamp_utc, strptime(q.timestamp_utc, '%Y%m%dT%H%M%SZ') AS run_time, q.target_path,
+  q.row_count, q.overall_success, CAST(t.i AS INTEGER) AS check_index,
+  q.results[t.i].expectation_type AS expectation_type, q.results[t.i]."column" AS "column",
+  q.results[t.i].severity AS severity, q.results[t.i].success AS success,
+  q.results[t.i].result.element_count AS element_count,
+  q.results[t.i].result.missing_count AS missing_count,
+  q.results[t.i].result.unexpected_count AS unexpected_count,
+  q.results[t.i].result.unexpected_percent AS unexpected_percent,
+  q.results[t.i].result.observed_value AS observed_value,
+  CAST(coalesce(len(q.results[t.i].result.unexpected_values), 0) AS INTEGER) AS sample_values
+FROM quality_reports q, range(1, coalesce(len(q.results), 0) + 1) AS t(i)
+"""
+
+QUALITY_TREND_SQL = f"""
+SELECT target_path, strftime(run_time, '%Y-%m') AS month, expectation_type, "column",
+  count(*)::BIGINT AS runs, count_if(NOT success)::BIGINT AS failures,
+  count_if(NOT success) / count(*) AS failure_rate,
+  avg(unexpected_percent) AS avg_unexpected_percent, max(unexpected_percent) AS max_unexpected_percent
+FROM ({FLATTEN_QUALITY_REPORTS_SQL}) GROUP BY ALL
+"""
+
+CHECK_FAILURE_STREAKS_SQL = f"""
+WITH r AS (
+  SELECT target_path, expectation_type, "column", run_time, timestamp_utc,
+    coalesce(NOT success, false) AS failed,
+    row_number() OVER (PARTITION BY target_path, expectation_type, "column"
+                       ORDER BY run_time, timestamp_utc) AS rn
+  FROM ({FLATTEN_QUALITY_REPORTS_SQL})
+), g AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY target_path, expectation_type, "column", failed
+                                    ORDER BY run_time, timestamp_utc) AS island FROM r
+), islands AS (
+  SELECT target_path, expectation_type, "column", island, count(*) AS len, max(rn) AS last_rn,
+    arg_max(timestamp_utc, rn) AS end_ts
+  FROM g WHERE failed GROUP BY ALL
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY target_path, expectation_type, "column"
+                               ORDER BY len DESC, last_rn) AS pick,
+    max(last_rn) OVER (PARTITION BY target_path, expectation_type, "column") AS last_fail
+  FROM islands
+), per AS (
+  SELECT target_path, expectation_type, "column", count(*) AS runs, count_if(failed) AS failures,
+    max(rn) AS last FROM r GROUP BY ALL
+)
+SELECT p.target_path, p.expectation_type, p."column", p.runs::BIGINT AS runs,
+  p.failures::BIGINT AS failures, coalesce(b.len, 0)::BIGINT AS longest_streak,
+  b.end_ts AS longest_streak_end,
+  coalesce((SELECT i.len FROM islands i WHERE i.target_path IS NOT DISTINCT FROM p.target_path
+              AND i.expectation_type IS NOT DISTINCT FROM p.expectation_type
+              AND i."column" IS NOT DISTINCT FROM p."column" AND i.last_rn = p.last), 0)::BIGINT
+    AS current_streak
+FROM per p LEFT JOIN best b
+  ON b.pick = 1 AND b.target_path IS NOT DISTINCT FROM p.target_path
+  AND b.expectation_type IS NOT DISTINCT FROM p.expectation_type AND b."column" IS NOT DISTINCT FROM p."column"
+"""
+
+ROW_COUNT_DRIFT_SQL = """
+SELECT timestamp_utc, target_path, row_count, previous_row_count,
+  row_count - previous_row_count AS change, coalesce(row_count - previous_row_count < 0, false) AS shrank
+FROM (SELECT *, lag(row_count) OVER (PARTITION BY target_path ORDER BY timestamp_utc) AS previous_row_count
+      FROM quality_reports)
+"""
