@@ -17,7 +17,9 @@ def test_distinct_customers_within_bounds(spark, sf_mid):
     exact = rows.groupBy("region", "year", "month").agg(
         F.count(F.lit(1)).alias("rows_x"), F.count_distinct("customer_id").alias("exact"))
     got = estimates.distinct_customers_approx(spark, sf_mid)
-    joined = got.join(exact, ["region", "year", "month"], "full").collect()
+    keys = ["region", "year", "month"]
+    joined = got.alias("g").join(
+        exact.alias("e"), [F.col(f"g.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys], "full").collect()
     assert joined
     for r in joined:
         assert r["rows"] == r["rows_x"]
