@@ -14,11 +14,16 @@ from pyspark.sql import SparkSession
 from orderlake.errors import NO_SHARED_FOLDER, OrderLakeError
 
 # Settings the jobs are designed for: adaptive execution (runtime broadcast decisions,
-# partition coalescing and skew splitting), UTC times and no Arrow fallback surprises.
+# partition coalescing and skew splitting), UTC times and Arrow transfer. On a large
+# cluster also raise spark.sql.shuffle.partitions to a few per core: adaptive execution
+# coalesces small partitions back to the advisory size, while large inputs keep
+# partitions that fit an executor's memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
