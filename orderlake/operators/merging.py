@@ -87,11 +87,11 @@ def upsert_changes(target: DataFrame, incoming: DataFrame, key: str = "order_id"
     pairs = i.join(t, F.col(f"i.{key}").eqNullSafe(F.col(f"t.{key}")), "inner").select(
         F.col(f"i.{key}").alias("_k"),
         row_equal([F.col(f"i.{c}") for c in cols], [F.col(f"t.{c}") for c in cols]).alias("_eq"))
-    verdict = pairs.groupBy("_k").agg(F.bool_and("_eq").alias("_all_eq"))
-    tagged = incoming.join(verdict, incoming[key].eqNullSafe(verdict["_k"]), "left").select(
+    decision = pairs.groupBy("_k").agg(F.bool_and("_eq").alias("_all_eq"))
+    tagged = incoming.join(decision, incoming[key].eqNullSafe(decision["_k"]), "left").select(
         *[incoming[c] for c in cols],
-        F.when(verdict["_k"].isNull() & verdict["_all_eq"].isNull(), "inserted")
-        .when(verdict["_all_eq"], "unchanged").otherwise("updated").alias("change"))
+        F.when(decision["_k"].isNull() & decision["_all_eq"].isNull(), "inserted")
+        .when(decision["_all_eq"], "unchanged").otherwise("updated").alias("change"))
     kept = target.select(*cols).join(
             keys_of(incoming, key).withColumnRenamed(key, "_k"),
             F.col(key).eqNullSafe(F.col("_k")), "left_anti")

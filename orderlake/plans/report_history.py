@@ -50,8 +50,8 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
 def failure_streaks(flat: DataFrame) -> DataFrame:
     """Longest and current runs of consecutive failures per check (gaps and islands).
 
-    Consecutive rows of one check with the same verdict share an island id: the row
-    number minus the row number within that verdict. Islands are then aggregated.
+    Consecutive rows of one check with the same outcome share an island id: the row
+    number minus the row number within that outcome. Islands are then aggregated.
     """
     w = Window.partitionBy(*CHECK_KEY).orderBy("run_time", "timestamp_utc")
     failed = F.coalesce(~F.col("success"), F.lit(False))

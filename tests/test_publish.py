@@ -66,7 +66,7 @@ def test_daily_transform_replaces_whole_partitions(spark, lake):
     day2 = raw_rows(spark, [("o2", "2026-01-06 10:00:00", 1, "d2")])
     run_daily_transform(spark, raw_rows(spark, [("o1", "2026-01-05 10:00:00", 1, "d1")]).unionByName(day2),
                         table, log)
-    # The reference daily job's behaviour: the second drop erases the first in its month.
+    # Whole-partition replacement: the second drop erases the first in its month.
     assert ids_by_month(table.read()) == [("o2", 1)]
 
 
