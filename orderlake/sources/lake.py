@@ -114,6 +114,24 @@ def scan_json_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def register_raw_zone(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Register a raw zone of ``region=<R>/date=<D>/*.jsonl`` files as a partitioned table
+    with the declared order schema, and pick up every partition folder present now.
+
+    Calling it again after new folders land makes them visible to queries by name.
+    """
+    if spark.catalog.tableExists(name) and _normalize(table_location(spark, name)) != _normalize(root):
+        spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_ORDER_SCHEMA.fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}, region string, date string) USING json "
+            f"OPTIONS (allowSingleQuotes 'false') PARTITIONED BY (region, date) LOCATION '{root}'")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def partition_values(df: DataFrame, parts: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
     return df.select(*parts).distinct()
 
