@@ -132,6 +132,19 @@ def register_raw_zone(spark: SparkSession, name: str, root: str) -> DataFrame:
     return spark.table(name)
 
 
+def infer_json_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The schema Spark infers and merges across a JSON tree's files, as rows of
+    (column, type); path partitions are typed as text, never as dates or numbers."""
+    old = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        schema = spark.read.option("allowSingleQuotes", "false").json(root).schema
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", old)
+    return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in schema.fields],
+                                 "column string, type string")
+
+
 def partition_values(df: DataFrame, parts: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
     return df.select(*parts).distinct()
 

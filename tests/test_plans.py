@@ -51,3 +51,17 @@ def test_curated_reads_prune_partitions(spark, sf_small, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*region", text)
     assert df.count() == OrderLake(spark, sf_small).published_orders.where(
         (F.col("region") == "US") & (F.col("year") == 2026)).count()
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, sf_small):
+    from orderlake.plans.rebuild import curated_from_raw
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(curated_from_raw(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    partial = text.index("Partial")
+    exchange = text.index("Exchange hashpartitioning(order_id")
+    # The plan prints top-down: the partial limit sits below (after) the exchange.
+    assert "WindowGroupLimit" in text and partial > exchange
