@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from orderlake.plans import reports
@@ -26,6 +28,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_report_matches_sql(spark, sf_mid, query, sql):
-    assert_same(query(spark, sf_mid), duck(sf_mid, with_rebuilt(sql)))
+def test_report_matches_sql(spark, data_dir, folder, query, sql):
+    root = os.path.join(data_dir, folder)
+    assert_same(query(spark, root), duck(root, with_rebuilt(sql)))
