@@ -114,6 +114,16 @@ def scan_json_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def register_path(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
+    """Make the data at ``path`` queryable as ``name``, re-pointing an older registration."""
+    if spark.catalog.tableExists(name) and _normalize(table_location(spark, name)) != _normalize(path):
+        spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source=source)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def register_raw_zone(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Register a raw zone of ``region=<R>/date=<D>/*.jsonl`` files as a partitioned table
     with the declared order schema, and pick up every partition folder present now.
