@@ -36,7 +36,7 @@ def drop_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def late_arriving_files(spark: SparkSession, root: str) -> DataFrame:
     """Files that arrived after 02:00 UTC the day after their drop date, or before it began."""
     files = OrderLake(spark, root).drop_files
-    day_start = F.to_timestamp(F.col("drop_date"), "yyyy-MM-dd")
+    day_start = F.try_to_timestamp(F.col("drop_date"), F.lit("yyyy-MM-dd"))
     due = day_start + F.expr("INTERVAL 26 HOURS")
 
     def hours(a, b):

@@ -13,7 +13,7 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
     """One row per check of each report, with the report's fields repeated."""
     return reports.select(
         "timestamp_utc",
-        F.to_timestamp("timestamp_utc", "yyyyMMdd'T'HHmmss'Z'").alias("run_time"),
+        F.try_to_timestamp("timestamp_utc", F.lit("yyyyMMdd'T'HHmmss'Z'")).alias("run_time"),
         "target_path", "row_count", "overall_success",
         F.posexplode("results").alias("_pos", "r"),
     ).select(

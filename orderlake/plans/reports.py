@@ -224,7 +224,7 @@ def currency_region_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def late_orders_of(orders: DataFrame) -> DataFrame:
     rows = orders.where(F.col("order_date_parsed").isNotNull())
-    drop_day = F.to_date("date")
+    drop_day = F.try_to_date("date", "yyyy-MM-dd")
     lag = F.datediff(drop_day, F.to_date("order_date_parsed")).cast("int")
     other_month = ~((F.col("year") == F.year(drop_day)) & (F.col("month") == F.month(drop_day)))
     return rows.groupBy("region", lag.alias("lag_days")).agg(
