@@ -180,3 +180,17 @@ def test_replay_resumes_and_equals_one_merge(spark, lake, tmp_path):
     got = sorted(((r["order_id"], r["month"], r["quantity"]) for r in resumed.collect()), key=repr)
     assert got == sorted([("o1", 2, 3), ("o2", 1, 5), ("o3", None, 1)], key=repr)
     assert sorted(r["batch_id"] for r in log.entries().collect()) == [0, 1, 2]
+
+
+def test_upsert_writes_back_and_clears_emptied_partitions(spark, lake):
+    from orderlake.plans.publish import clean_batch, upsert_into
+
+    table, _, work = lake
+    files = manifest(spark, ["d1", "d2"])
+    publish(spark, lake, raw_rows(spark, [("o1", "2026-01-05 10:00:00", 1, "d1"),
+                                          ("o2", "2026-03-05 10:00:00", 1, "d1")]), files)
+    incoming = clean_batch(raw_rows(spark, [("o1", "2026-02-05 10:00:00", 2, "d2"),
+                                            ("o3", "2026-03-07 10:00:00", 1, "d2")]), files)
+    tags = sorted((r["order_id"], r["change"]) for r in upsert_into(spark, table, incoming, work + "/u").collect())
+    assert tags == [("o1", "updated"), ("o2", "kept"), ("o3", "inserted")]
+    assert ids_by_month(table.read()) == [("o1", 2), ("o2", 3), ("o3", 3)]
