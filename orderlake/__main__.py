@@ -1,7 +1,7 @@
 """Run one job from the command line, e.g. with spark-submit:
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m orderlake \\
-        revenue_by_region_month_currency --root <lake folder> --output <folder>
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files orderlake.zip \\
+        orderlake/__main__.py revenue_by_region_month_currency --root <lake folder> --output <folder>
 
 ``--output`` saves the result as Parquet (or CSV with a header when it ends in ``.csv``);
 otherwise the first rows are shown. ``--list`` prints the available jobs.
