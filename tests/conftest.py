@@ -58,7 +58,6 @@ def scratch_dir(tmp_path) -> str:
 def duck(root: str, sql: str):
     """Run DuckDB SQL over the Parquet tables under ``root``, each a view by its name."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
     for f in os.listdir(root):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
