@@ -61,12 +61,39 @@ def merge_by_key(existing: DataFrame, batch: DataFrame, key: str = "order_id") -
     return batch.unionByName(kept)
 
 
-def rows_in(df: DataFrame, partitions: DataFrame, parts: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
-    return df.join(partitions, _null_safe(df, partitions, parts), "left_semi")
+def partition_predicate(partitions: Sequence, parts: Sequence[str] = PARTITION_COLUMNS):
+    """A filter true exactly for rows in one of the listed partitions (a null value
+    matches null) and false otherwise, never null.
+
+    On a partitioned table it is a partition filter: the folders are pruned when the
+    scan is planned, so no row of another partition is read or shuffled. Meant for lists
+    collected from a batch, whose length is bounded by the partition count.
+    """
+    by_value: dict[tuple, None] = {}
+    for p in partitions:
+        by_value[tuple(p[c] for c in parts)] = None
+    cond = F.lit(False)
+    for values in by_value:
+        term = F.lit(True)
+        for c, v in zip(parts, values):
+            term = term & (F.col(c).isNull() if v is None else F.col(c).eqNullSafe(F.lit(v)))
+        cond = cond | term
+    return cond
+
+
+def rows_in(df: DataFrame, partitions, parts: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
+    """Rows of ``df`` in the given partitions: a DataFrame of partition values (joined
+    null-safely) or a collected list of them (a partition filter)."""
+    if isinstance(partitions, DataFrame):
+        return df.join(partitions, _null_safe(df, partitions, parts), "left_semi")
+    return df.where(partition_predicate(partitions, parts))
 
 
-def rows_outside(df: DataFrame, partitions: DataFrame, parts: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
-    return df.join(partitions, _null_safe(df, partitions, parts), "left_anti")
+def rows_outside(df: DataFrame, partitions, parts: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
+    """Rows of ``df`` outside the given partitions (see :func:`rows_in`)."""
+    if isinstance(partitions, DataFrame):
+        return df.join(partitions, _null_safe(df, partitions, parts), "left_anti")
+    return df.where(~partition_predicate(partitions, parts))
 
 
 def row_equal(left_cols: Sequence, right_cols: Sequence):

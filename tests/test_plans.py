@@ -65,3 +65,20 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf_small):
     exchange = text.index("Exchange hashpartitioning(order_id")
     # The plan prints top-down: the partial limit sits below (after) the exchange.
     assert "WindowGroupLimit" in text and partial > exchange
+
+
+def test_touched_partitions_are_pruned_not_joined(spark, sf_small, tmp_path):
+    from orderlake.operators.merging import rows_in, rows_outside
+
+    path = str(tmp_path / "orders")
+    write_partitioned(OrderLake(spark, sf_small).published_orders, path)
+    live = read_curated(spark, path)
+    touched = [{"region": "US", "year": 2026, "month": 1}, {"region": "EU", "year": None, "month": None}]
+    inside = rows_in(live, touched)
+    text = formatted(inside)
+    assert "PartitionFilters: [" in text and "isnull(year" in text
+    assert "Exchange" not in text and "Join" not in text
+    assert inside.count() + rows_outside(live, touched).count() == live.count()
+    assert inside.count() == live.where(
+        ((F.col("region") == "US") & (F.col("year") == 2026) & (F.col("month") == 1))
+        | ((F.col("region") == "EU") & F.col("year").isNull())).count()
