@@ -60,7 +60,8 @@ def read_curated(
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             raise OrderLakeError(PROCESSED_DATA_EMPTY, f"no objects found at {path}") from e
         raise
-    return df.select(*[c for c in CURATED_COLUMNS if c in schema.fieldNames()])
+    order = [c for c in CURATED_COLUMNS if c in schema.fieldNames()]
+    return df.select(*order, *[c for c in schema.fieldNames() if c not in order])
 
 
 def has_files(spark: SparkSession, path: str) -> bool:

@@ -194,3 +194,32 @@ def test_upsert_writes_back_and_clears_emptied_partitions(spark, lake):
     tags = sorted((r["order_id"], r["change"]) for r in upsert_into(spark, table, incoming, work + "/u").collect())
     assert tags == [("o1", "updated"), ("o2", "kept"), ("o3", "inserted")]
     assert ids_by_month(table.read()) == [("o1", 2), ("o2", 3), ("o3", 3)]
+
+
+def test_stream_merge_moves_an_order_out_of_its_partition(spark, tmp_path):
+    import datetime as dt
+
+    from orderlake.operators.cleaning import clean
+    from orderlake.streaming.ingest import curated_state, merge_latest
+
+    state = str(tmp_path / "state")
+
+    def batch(rows):
+        cols = ", ".join(f"{c} {'bigint' if c == 'quantity' else 'string'}" for c in RAW_COLUMNS)
+        data = []
+        for oid, when, arrived, line in rows:
+            rec = dict.fromkeys(RAW_COLUMNS)
+            rec.update(order_id=oid, order_date=when, region="US", date="2026-01-01", quantity=1)
+            data.append(tuple(rec[c] for c in RAW_COLUMNS) + (arrived, line))
+        df = spark.createDataFrame(data, cols + ", _arrived_at timestamp, _line_no bigint")
+        return clean(df, keep=["_arrived_at", "_line_no"])
+
+    t0 = dt.datetime(2026, 1, 1)
+    merge_latest(spark, batch([("o1", "2026-01-05 10:00:00", t0, 1), ("o2", "junk", t0, 2)]), state)
+    # Both orders move: o1 leaves January, o2 leaves the null partition; a late, older
+    # version of o1 changes nothing.
+    merge_latest(spark, batch([("o1", "2026-02-05 10:00:00", t0 + dt.timedelta(days=1), 1),
+                               ("o2", "2026-03-01 10:00:00", t0 + dt.timedelta(days=1), 1)]), state)
+    merge_latest(spark, batch([("o1", "2026-01-09 10:00:00", t0, 9)]), state)
+    got = sorted(((r["order_id"], r["month"]) for r in curated_state(spark, state).collect()), key=repr)
+    assert got == [("o1", 2), ("o2", 3)]
