@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from orderlake.plans.reports import revenue_by_region_month_currency
 from orderlake.schemas import CURATED_COLUMNS
 from orderlake.session import new_work_path
-from orderlake.sources.lake import export_csv, register_table as register_folder, write_partitioned
+from orderlake.sources.lake import drop_registration, export_csv, register_table as register_folder, write_partitioned
 from orderlake.sources.tables import OrderLake, table_path
 
 REVENUE_EXPORT_SCHEMA = T.StructType([
@@ -54,7 +54,7 @@ def register_table(spark: SparkSession, root: str, name: str = "orderlake_publis
     older = published.join(latest, ["year", "month"], "left_anti").select(*CURATED_COLUMNS)
     write_partitioned(older, folder)
     if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {name}")
+        drop_registration(spark, name)
     register_folder(spark, name, folder)
     newest.write.mode("append").partitionBy("region", "year", "month").parquet(folder)
     return register_folder(spark, name, folder)

@@ -118,7 +118,7 @@ def scan_json_tree(spark: SparkSession, root: str) -> DataFrame:
 def register_path(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
     """Make the data at ``path`` queryable as ``name``, re-pointing an older registration."""
     if spark.catalog.tableExists(name) and _normalize(table_location(spark, name)) != _normalize(path):
-        spark.sql(f"DROP TABLE {name}")
+        drop_registration(spark, name)
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=source)
     spark.catalog.refreshTable(name)
@@ -132,7 +132,7 @@ def register_raw_zone(spark: SparkSession, name: str, root: str) -> DataFrame:
     Calling it again after new folders land makes them visible to queries by name.
     """
     if spark.catalog.tableExists(name) and _normalize(table_location(spark, name)) != _normalize(root):
-        spark.sql(f"DROP TABLE {name}")
+        drop_registration(spark, name)
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_ORDER_SCHEMA.fields)
         spark.sql(
@@ -174,7 +174,7 @@ def register_table(
     re-pointed (dropping an external table's entry leaves its files alone).
     """
     if spark.catalog.tableExists(name) and _normalize(table_location(spark, name)) != _normalize(path):
-        spark.sql(f"DROP TABLE {name}")
+        drop_registration(spark, name)
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
@@ -186,6 +186,15 @@ def register_table(
     return spark.table(name)
 
 
+def drop_registration(spark: SparkSession, name: str) -> None:
+    """Forget an external table's registration; its files stay. A managed table (whose
+    files the catalog owns) is refused rather than dropped."""
+    table_type = spark.catalog.getTable(name).tableType
+    if table_type != "EXTERNAL":
+        raise ValueError(f"{name} is a {table_type} table; refusing to drop it")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
         if row["col_name"] == "Location":
