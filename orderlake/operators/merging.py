@@ -61,24 +61,30 @@ def merge_by_key(existing: DataFrame, batch: DataFrame, key: str = "order_id") -
     return batch.unionByName(kept)
 
 
+# Separator and null marker of the text key used to name a partition in a filter; neither
+# can occur in a region code or in the text of a year or month.
+_KEY_SEP = "\u0001"
+_KEY_NULL = "\u0000"
+
+
+def partition_key(parts: Sequence[str] = PARTITION_COLUMNS):
+    """One text value per partition (a null value has its own marker)."""
+    return F.concat_ws(_KEY_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit(_KEY_NULL)) for c in parts])
+
+
 def partition_predicate(partitions: Sequence, parts: Sequence[str] = PARTITION_COLUMNS):
     """A filter true exactly for rows in one of the listed partitions (a null value
     matches null) and false otherwise, never null.
 
-    On a partitioned table it is a partition filter: the folders are pruned when the
-    scan is planned, so no row of another partition is read or shuffled. Meant for lists
-    collected from a batch, whose length is bounded by the partition count.
+    It is one set-membership test on the partition key, so on a partitioned table the
+    folders are pruned when the scan is planned and no row of another partition is read
+    or shuffled. Meant for lists collected from a batch, bounded by the partition count.
     """
-    by_value: dict[tuple, None] = {}
-    for p in partitions:
-        by_value[tuple(p[c] for c in parts)] = None
-    cond = F.lit(False)
-    for values in by_value:
-        term = F.lit(True)
-        for c, v in zip(parts, values):
-            term = term & (F.col(c).isNull() if v is None else F.col(c).eqNullSafe(F.lit(v)))
-        cond = cond | term
-    return cond
+    keys = sorted({_KEY_SEP.join(_KEY_NULL if p[c] is None else str(p[c]) for c in parts)
+                   for p in partitions})
+    if not keys:
+        return F.lit(False)
+    return partition_key(parts).isin(keys)
 
 
 def rows_in(df: DataFrame, partitions, parts: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
