@@ -8,8 +8,10 @@ Two semantics are offered:
   of it, wherever it lives, and all other rows stay.
 
 Partition values and keys compare null-safely (a null month is one partition, a null
-order_id one key). Joins are against the batch's keys or partition list, whose size is
-that of the batch, not the table; the planner broadcasts them when they are small.
+order_id one key). Joins are against the batch's keys, whose size is that of the batch,
+not the table; the planner broadcasts them when they are small. A partition list already
+collected from a batch becomes a partition filter instead of a join, so a partitioned
+table is pruned to those folders when the scan is planned.
 """
 
 from __future__ import annotations
