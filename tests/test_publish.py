@@ -223,3 +223,16 @@ def test_stream_merge_moves_an_order_out_of_its_partition(spark, tmp_path):
     merge_latest(spark, batch([("o1", "2026-01-09 10:00:00", t0, 9)]), state)
     got = sorted(((r["order_id"], r["month"]) for r in curated_state(spark, state).collect()), key=repr)
     assert got == [("o1", 2), ("o2", 3)]
+
+
+def test_partition_filter_edge_cases(spark):
+    from orderlake.operators.merging import rows_in, rows_outside
+
+    cols = "order_id string, region string, year int, month int"
+    # Made-up region codes, including one with a slash and spaces.
+    df = spark.createDataFrame([("a", "US", 2026, 1), ("b", "US", None, None), ("c", "U S/1", 2026, 1),
+                                ("d", "US", 2026, None)], cols)
+    assert rows_in(df, []).count() == 0 and rows_outside(df, []).count() == 4
+    pick = [{"region": "US", "year": None, "month": None}, {"region": "U S/1", "year": 2026, "month": 1}]
+    assert sorted(r[0] for r in rows_in(df, pick).collect()) == ["b", "c"]
+    assert sorted(r[0] for r in rows_outside(df, pick).collect()) == ["a", "d"]
