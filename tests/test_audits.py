@@ -50,7 +50,8 @@ def test_retry_detection_finds_an_identical_reupload(spark, tmp_path, sf_small):
 
     from orderlake.sources.tables import table_path
 
-    # A copy of the small tables where one file is uploaded again, unchanged, a day later.
+    # Made up for the test: a copy of the small tables where one file is uploaded again,
+    # unchanged, a day later.
     drops = pq.read_table(table_path(sf_small, "order_drops")).to_pandas()
     manifest = pq.read_table(table_path(sf_small, "drop_files")).to_pandas()
     first = drops["source_file"].iloc[0]

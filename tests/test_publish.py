@@ -15,7 +15,7 @@ from orderlake.sources.curated import BookmarkLog, CuratedTable
 
 
 def raw_rows(spark, rows):
-    """Raw drops with source_file; rows are (order_id, order_date, quantity, file)."""
+    """Raw drops made up for the test; rows are (order_id, order_date, quantity, file)."""
     data = []
     for oid, when, qty, src in rows:
         region = "US"
