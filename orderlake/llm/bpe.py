@@ -141,13 +141,15 @@ class BytePairTokenizer:
         ranks = self.ranks
         found = [(ranks[t[:i]], ranks[t[i:]], rank, len(t)) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         left, right, made, size = np.array(found, np.int64).reshape(-1, 4).T
-        parts = pa.table({"pair": (left << 32) + right, "l": left, "r": right, "made": made, "merged": made << 40 | size})
+        least = np.full(max(ranks.values(), default=0) + 1, np.iinfo(np.int64).max)  # rank of a token's first merge with another
+        np.minimum.at(least, left, made)
+        np.minimum.at(least, right, made)
+        parts = pa.table({"pair": (left << 32) + right, "merged": made << 40 | size, "every": least[made] > made})
         tokens = pa.table({"id": pa.array(ranks.values(), pa.int64()), "text": [t.decode("latin-1") for t in ranks]})
         con = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
         con.register("parts", parts)
         con.register("tokens_of", tokens)
-        con.execute("""CREATE TABLE merges AS SELECT pair, merged, NOT EXISTS (
-            SELECT 1 FROM parts later WHERE (later.l = parts.made OR later.r = parts.made) AND later.made < parts.made) AS every FROM parts""")
+        con.execute("CREATE TABLE merges AS SELECT * FROM parts")
         con.execute("CREATE TABLE vocabulary AS SELECT * FROM tokens_of")
         return con
 
