@@ -26,6 +26,6 @@ class QualityGateError(OrderLakeError):
     def __init__(self, failed: list[str]):
         super().__init__(
             QUALITY_CRITICAL_FAILURE,
-            "Data quality CRITICAL failure: " + ", ".join(failed),
+            "critical checks not met: " + ", ".join(failed),
         )
         self.failed = list(failed)

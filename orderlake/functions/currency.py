@@ -1,9 +1,8 @@
-"""Currency code repair.
+"""Currency codes as stores send them, reduced to their letters.
 
-Null or all-space text is a blank currency (null, flagged). Anything else keeps only its
-ASCII letters, upper-cased: ``" eur "`` gives ``EUR``, ``USD$`` gives ``USD``. Symbols
-alone (``$``) or a tab give the empty string, which is *not* flagged here; the regex
-quality check is what catches it.
+The code is what remains of the text's ASCII letters, in upper case, so padding, symbols
+and letter case make no difference. A text of symbols alone leaves an empty code, which is
+no missing currency. Only null and texts of nothing but spaces are.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 
 def clean_currency(col: Column | str) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.when(col.isNull() | (F.trim(col) == ""), F.lit(None).cast("string")).otherwise(
-        F.upper(F.regexp_replace(col, "[^A-Za-z]", ""))
-    )
+    sent = F.nullif(F.trim(F.col(col) if isinstance(col, str) else col), F.lit(""))
+    letters = F.regexp_extract_all(sent, F.lit("([A-Za-z]+)"), F.lit(1))
+    return F.upper(F.array_join(letters, ""))

@@ -2,7 +2,8 @@
 
 Line totals are doubles. Reports add them up as exact cents: each value is rounded half up
 to two decimals (on its shortest decimal text) before summing, so a total never depends on
-the order rows were added in. NaN and infinite values are left out.
+the order rows were added in. NaN and infinite values are left out. A total that does not
+fit the result type is null: it is never reported without one of its values.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(18,2)"
+_WIDE_TYPE = "decimal(36,2)"
 
 
 def is_finite(col: Column | str) -> Column:
@@ -18,12 +20,9 @@ def is_finite(col: Column | str) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
 
 
-def cents(col: Column | str) -> Column:
-    """The value rounded half up to cents, null unless it is a finite number."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.when(is_finite(col), col.try_cast(MONEY_TYPE))
-
-
 def sum_cents(col: Column | str) -> Column:
-    """Aggregate: sum of the values in exact cents; null when no finite value remains."""
-    return F.sum(cents(col)).try_cast(MONEY_TYPE)
+    """Aggregate: sum of the finite values in exact cents; null when there is none."""
+    value = F.when(is_finite(col), F.col(col) if isinstance(col, str) else col)
+    exact = value.try_cast(_WIDE_TYPE)
+    fits = F.count(value) == F.count(exact)
+    return F.when(fits, F.try_sum(exact).try_cast(MONEY_TYPE))

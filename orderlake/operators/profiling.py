@@ -92,7 +92,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     present = F.col("value").isNotNull()
     length = F.char_length("value")
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).cast("bigint").alias("non_null"),
         F.coalesce(F.sum(F.when(~present, F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("value").alias("distinct_values"),
@@ -101,6 +101,9 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
         F.coalesce(F.sum(F.when(F.col("value").rlike(r"^\s*$"), F.col("_n"))), F.lit(0))
         .cast("bigint").alias("empty_or_blank"),
     )
+    # A table without rows still has columns.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(found, "column_name", "left").fillna(0, ["non_null", "nulls", "distinct_values", "empty_or_blank"])
 
 
 def text_catalog(df: DataFrame, col: str) -> DataFrame:

@@ -12,8 +12,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNIT = float(1 << 53)
@@ -37,8 +39,10 @@ def approx_quantiles(
 def heavy_hitters(df: DataFrame, groups: Sequence[str], item: str, min_share: float) -> DataFrame:
     """Items holding at least ``min_share`` of their group's rows, with counts and shares."""
     counts = df.groupBy(*groups, item).agg(F.count(F.lit(1)).alias("orders_estimate"))
-    total = F.sum("orders_estimate").over(Window.partitionBy(*groups))
-    shared = counts.withColumn("share_estimate", F.col("orders_estimate") / total)
+    # Totals are summed apart and joined back, so no task gets all items of a group.
+    totals = df.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(F.count(F.lit(1)).alias("_total"))
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups])
+    shared = counts.join(totals, same).select(*groups, item, "orders_estimate", (F.col("orders_estimate") / F.col("_total")).alias("share_estimate"))
     return shared.where(F.col("share_estimate") >= F.lit(min_share))
 
 

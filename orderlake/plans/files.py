@@ -79,7 +79,9 @@ def pending_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _row_hash(cols, seed: str) -> F.Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    # The hash skips nulls, so where they stand is hashed as well.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in cols])
+    return F.xxhash64(F.lit(seed), nulls, *[F.col(c) for c in cols])
 
 
 def retry_file_detection(spark: SparkSession, root: str) -> DataFrame:

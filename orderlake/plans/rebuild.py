@@ -8,20 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.operators.cleaning import clean, clean_orders as clean_chain, keep_latest_arrival, require_rows
 from orderlake.schemas import RAW_COLUMNS, RAW_TABLE_SCHEMA
 from orderlake.session import new_work_path
 from orderlake.sources.lake import overwrite_partitions, read_curated, write_partitioned
 from orderlake.sources.manifest import with_arrival
-from orderlake.sources.tables import OrderLake
+from orderlake.sources.tables import OrderLake, table_path
 
 
 def raw_drops(lake: OrderLake) -> DataFrame:
     """The crawled raw zone with its declared column types plus ``source_file``."""
-    df = lake.order_drops
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_TABLE_SCHEMA.fields]
-    return df.select(*cols, F.col("source_file").cast("string"))
+    declared = T.StructType([*RAW_TABLE_SCHEMA.fields, T.StructField("source_file", T.StringType())])
+    return lake.spark.read.schema(declared).parquet(table_path(lake.root, "order_drops"))
 
 
 def latest_versions(drops: DataFrame, files: DataFrame) -> DataFrame:

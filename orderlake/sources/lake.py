@@ -58,7 +58,7 @@ def read_curated(
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            raise OrderLakeError(PROCESSED_DATA_EMPTY, f"no objects found at {path}") from e
+            raise OrderLakeError(PROCESSED_DATA_EMPTY, f"the curated table at {path} holds no files") from e
         raise
     order = [c for c in CURATED_COLUMNS if c in schema.fieldNames()]
     return df.select(*order, *[c for c in schema.fieldNames() if c not in order])
@@ -84,7 +84,7 @@ def scan_curated(spark: SparkSession, path: str) -> DataFrame:
     if not has_files(spark, path):
         raise OrderLakeError(
             PROCESSED_DATA_EMPTY,
-            f"no objects found at {path}. The transform job may not have produced output.",
+            f"the curated table at {path} holds no files",
         )
     return read_curated(spark, path)
 

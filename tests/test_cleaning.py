@@ -26,23 +26,22 @@ def one_col(spark, name, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")
 
 
+# Texts made up for the test: one of each layout, then near misses.
 DATES = [
-    ("2026-09-22T09:51:44", dt.datetime(2026, 9, 22, 9, 51, 44), "yyyy-MM-dd'T'HH:mm:ss"),
-    ("2026-09-22 09:51:44", dt.datetime(2026, 9, 22, 9, 51, 44), "yyyy-MM-dd HH:mm:ss"),
-    ("22/09/2026 09:51", dt.datetime(2026, 9, 22, 9, 51), "dd/MM/yyyy HH:mm"),
-    ("09-22-2026", dt.datetime(2026, 9, 22), "MM-dd-yyyy"),
-    ("03/04/2026 09:51", dt.datetime(2026, 4, 3, 9, 51), "dd/MM/yyyy HH:mm"),
-    ("03-04-2026", dt.datetime(2026, 3, 4), "MM-dd-yyyy"),
-    ("not-a-date", None, None),
-    ("31/02/2026 09:51", None, None),
-    ("9-2-2026", None, None),
-    ("2026-09-22", None, None),
-    ("2026-03-14T10:22:01Z", None, None),
-    ("2026-03-14T10:22:01.250", None, None),
-    (" 2026-03-14 10:22:01", None, None),
+    ("2025-12-31T23:59:59", dt.datetime(2025, 12, 31, 23, 59, 59), "yyyy-MM-dd'T'HH:mm:ss"),
+    ("2024-02-29 00:00:00", dt.datetime(2024, 2, 29), "yyyy-MM-dd HH:mm:ss"),
+    ("05/11/2025 17:30", dt.datetime(2025, 11, 5, 17, 30), "dd/MM/yyyy HH:mm"),
+    ("05-11-2025", dt.datetime(2025, 5, 11), "MM-dd-yyyy"),
+    ("2025-02-29 00:00:00", None, None),
+    ("31/06/2025 08:00", None, None),
+    ("5-11-2025", None, None),
+    ("2025-11-05", None, None),
+    ("2025-11-05T17:30:00Z", None, None),
+    ("2025-11-05T17:30:00.5", None, None),
+    (" 2025-11-05 17:30:00", None, None),
     ("0000-00-00 00:00:00", None, None),
-    ("0000-01-01 00:00:00", None, None),
-    ("20260-01-01 00:00:00", None, None),
+    ("12025-01-01 00:00:00", None, None),
+    ("soon", None, None),
     ("", None, None),
     (None, None, None),
 ]
@@ -58,12 +57,12 @@ def test_parse_order_date_layouts(spark, ansi):
 
 
 def test_empty_format_list_fails_every_row(spark):
-    df = one_col(spark, "order_date", ["2026-09-22 09:51:44"])
+    df = one_col(spark, "order_date", ["2024-02-29 00:00:00"])
     assert df.select(parse_order_date("order_date", []).alias("t")).first()["t"] is None
 
 
-CURRENCIES = [("usd", "USD"), ("USD$", "USD"), (" eur ", "EUR"), (None, None), ("", None),
-              ("   ", None), ("$", ""), ("\t", ""), ("euro", "EURO"), ("Rs.", "RS")]
+CURRENCIES = [("gbp", "GBP"), ("  Inr", "INR"), ("E-U-R", "EUR"), ("£", ""), ("\t\t", ""), ("12", ""),
+              ("kr\u00f3na", "KRNA"), (None, None), ("", None), (" ", None)]
 
 
 def test_clean_currency(spark):
@@ -113,19 +112,31 @@ def _raw(spark, rows):
     return spark.createDataFrame(full, schema)
 
 
-def test_clean_orders_batch(spark, ansi):
-    good = {"order_id": "o1", "order_date": "2026-09-22T09:51:44", "currency": "usd",
-            "unit_price": "9.99", "quantity": 2, "region": "north"}
-    bad = {"order_id": "o2", "order_date": "garbage-date", "currency": None, "unit_price": None,
-           "quantity": 1, "region": "south"}
-    out = {r["order_id"]: r for r in clean_orders(_raw(spark, [good, good, bad])).collect()}
-    assert len(out) == 2
-    assert out["o1"]["currency_clean"] == "USD"
-    assert abs(out["o1"]["line_total"] - 19.98) < 1e-9
-    assert not out["o1"]["date_parse_failed"]
-    assert (out["o1"]["year"], out["o1"]["month"]) == (2026, 9)
-    assert out["o2"]["date_parse_failed"] and out["o2"]["currency_invalid"] and out["o2"]["price_missing"]
-    assert out["o2"]["line_total"] is None and out["o2"]["year"] is None
+def test_cleaning_flags_each_field_by_itself(spark, ansi):
+    # Each order lacks one readable field; the others must come through.
+    whole = {"order_date": "05/11/2025 17:30", "currency": "inr", "unit_price": "250", "quantity": 4, "region": "IN"}
+    rows = [{**whole, "order_id": "whole"}, {**whole, "order_id": "undated", "order_date": "soon"},
+            {**whole, "order_id": "no currency", "currency": "  "}, {**whole, "order_id": "unpriced", "unit_price": "n/a"}]
+    flags = ("date_parse_failed", "currency_invalid", "price_missing")
+    got = {r["order_id"]: r for r in clean(_raw(spark, rows)).collect()}
+    assert {k: tuple(r[f] for f in flags) for k, r in got.items()} == {
+        "whole": (False, False, False), "undated": (True, False, False), "no currency": (False, True, False), "unpriced": (False, False, True)}
+    assert [(got[k]["year"], got[k]["month"], got[k]["line_total"]) for k in ("whole", "undated", "unpriced")] == [
+        (2025, 11, 1000.0), (None, None, 1000.0), (2025, 11, None)]
+
+
+def test_clean_orders_keeps_one_row_per_id(spark):
+    rows = [{"order_id": "a", "quantity": 1}, {"order_id": "a", "quantity": 1}, {"order_id": None}, {"order_id": None}, {"order_id": "A"}]
+    assert sorted(str(r["order_id"]) for r in clean_orders(_raw(spark, rows)).collect()) == ["A", "None", "a"]
+
+
+def test_totals_never_lose_a_value(spark):
+    from orderlake.functions.money import sum_cents
+
+    rows = [("fits", 1.0), ("fits", 2.005), ("fits", math.nan), ("too large", 1.0), ("too large", 1e17),
+            ("far too large", 1e300), ("far too large", 1.0), ("none", None)]
+    got = dict(spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(sum_cents("v")).collect())
+    assert {k: v and float(v) for k, v in got.items()} == {"fits": 3.01, "too large": None, "far too large": None, "none": None}
 
 
 def test_line_total_null_quantity_not_flagged(spark):

@@ -174,9 +174,9 @@ def test_replay_resumes_and_equals_one_merge(spark, lake, tmp_path):
                              ("o1", "2026-02-05 10:00:00", 3, "d2"), ("o3", "junk", 1, "d3"),
                              ("o2", "2026-01-06 10:00:00", 5, "d3")])
     # A first run that stopped after the first day.
-    replay_days(spark, drops.where("source_file = 'd1'"), files, table, log, work + "/a", days_per_step=1)
+    replay_days(spark, drops.where("source_file = 'd1'"), files, table, log, work + "/a")
     assert sorted(r[0] for r in log.consumed().collect()) == ["d1"]
-    resumed = replay_days(spark, drops, files, table, log, work + "/b", days_per_step=1)
+    resumed = replay_days(spark, drops, files, table, log, work + "/b")
     got = sorted(((r["order_id"], r["month"], r["quantity"]) for r in resumed.collect()), key=repr)
     assert got == sorted([("o1", 2, 3), ("o2", 1, 5), ("o3", None, 1)], key=repr)
     assert sorted(r["batch_id"] for r in log.entries().collect()) == [0, 1, 2]
