@@ -61,7 +61,7 @@ def _add_slices(planes: list[list[np.ndarray]]) -> list[np.ndarray]:
             if weight + 1 == len(planes):
                 planes.append([])
             planes[weight + 1].append(carry)
-        digits.append(now[0] if now is not None else None)
+        digits.append(now[0] if now is not None and len(now) else None)
         weight += 1
     return digits
 
@@ -100,8 +100,9 @@ def _search(k: int):
                 everyone[:bytes_each] = np.packbits(np.ones(len(ids), bool))
                 everyone = everyone.view(np.uint64)
                 found: list[tuple[np.ndarray, ...]] = []
-                queries = np.frombuffer(row["query_values"], np.int64).reshape(-1, width)
-                for query_id, query in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), queries, strict=True):
+                query_ids = np.frombuffer(row["query_ids"], np.int64)
+                queries = np.frombuffer(row["query_values"], np.int64).reshape(len(query_ids), width)
+                for query_id, query in zip(query_ids.tolist(), queries, strict=True):
                     # A negative factor counts the complement: -q * v = q * (top - v) - q * top.
                     factor, negative = np.abs(query), query < 0
                     signed = np.where(negative[None, :, None], ~slices, slices)
