@@ -115,6 +115,39 @@ def test_replaying_a_published_batch_changes_nothing(spark, lake):
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(map(tuple, before), key=repr)
 
 
+class Stopped(Exception):
+    """Stands for a process that ends in the middle of a replacement."""
+
+
+def stop_after_deleting(monkeypatch, month):
+    """Let the next replacement delete the files of one month and then end."""
+    def replace(table, rows):
+        for folder, _, names in os.walk(table.path):
+            if folder.endswith(f"month={month}"):
+                for name in names:
+                    os.remove(os.path.join(folder, name))
+        raise Stopped
+
+    monkeypatch.setattr(CuratedTable, "replace_partitions", replace)
+
+
+def test_publish_stopped_between_delete_and_move_loses_nothing(spark, lake, monkeypatch):
+    files = manifest(spark, ["d1", "d2"])
+    first = raw_rows(spark, [("o1", "2026-01-05 10:00:00", 1, "d1"), ("o2", "2026-01-06 10:00:00", 1, "d1"),
+                             ("o3", "2026-03-06 10:00:00", 1, "d1")])
+    publish(spark, lake, first, files)
+    both = first.unionByName(raw_rows(spark, [("o9", "2026-01-07 10:00:00", 1, "d2"),
+                                              ("o3", "2026-01-08 10:00:00", 1, "d2")]))
+    with monkeypatch.context() as m:
+        stop_after_deleting(m, 1)
+        with pytest.raises(Stopped):
+            publish(spark, lake, both, files)
+    assert ids_by_month(lake[0].read()) == [("o3", 3)]
+    publish(spark, lake, both, files)
+    assert ids_by_month(lake[0].read()) == [("o1", 1), ("o2", 1), ("o3", 1), ("o9", 1)]
+    assert sorted(r[0] for r in lake[1].consumed().collect()) == ["d1", "d2"]
+
+
 def test_empty_batch_is_a_no_op(spark, lake):
     files = manifest(spark, ["d1"])
     drops = raw_rows(spark, [("o1", "2026-01-05 10:00:00", 1, "d1")])
@@ -196,7 +229,7 @@ def test_upsert_writes_back_and_clears_emptied_partitions(spark, lake):
     assert ids_by_month(table.read()) == [("o1", 2), ("o2", 3), ("o3", 3)]
 
 
-def test_stream_merge_moves_an_order_out_of_its_partition(spark, tmp_path):
+def test_stream_merge_moves_an_order_and_survives_a_stop(spark, tmp_path, monkeypatch):
     import datetime as dt
 
     from orderlake.operators.cleaning import clean
@@ -223,6 +256,14 @@ def test_stream_merge_moves_an_order_out_of_its_partition(spark, tmp_path):
     merge_latest(spark, batch([("o1", "2026-01-09 10:00:00", t0, 9)]), state)
     got = sorted(((r["order_id"], r["month"]) for r in curated_state(spark, state).collect()), key=repr)
     assert got == [("o1", 2), ("o2", 3)]
+    late = batch([("o3", "2026-02-07 10:00:00", t0, 3)])
+    with monkeypatch.context() as m:
+        stop_after_deleting(m, 2)
+        with pytest.raises(Stopped):
+            merge_latest(spark, late, state)
+    merge_latest(spark, late, state)
+    got = sorted(((r["order_id"], r["month"]) for r in curated_state(spark, state).collect()), key=repr)
+    assert got == [("o1", 2), ("o2", 3), ("o3", 2)]
 
 
 def test_partition_filter_edge_cases(spark):
