@@ -17,8 +17,9 @@ from orderlake.operators.profiling import (
     text_catalog,
 )
 from orderlake.plans.rebuild import raw_drops
-from orderlake.schemas import RAW_COLUMNS
-from orderlake.sources.tables import OrderLake
+from orderlake.schemas import CURATED_COLUMNS, RAW_COLUMNS
+from orderlake.sources.lake import register_path
+from orderlake.sources.tables import OrderLake, table_path
 
 
 def dedup_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -93,9 +94,19 @@ def preview_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return OrderLake(spark, root).order_drops.limit(n)
 
 
+def preview_curated_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """A quick look at the curated table by its registered name: any ``n`` of its rows."""
+    curated = register_path(spark, "orderlake_curated_orders", table_path(root, "published_orders"))
+    return curated.select(*CURATED_COLUMNS).limit(n)
+
+
 def discover_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """The raw zone's region/date partitions with their file and row counts."""
-    drops = OrderLake(spark, root).order_drops
+    """The raw zone's region/date partitions with their file and row counts.
+
+    The raw zone is registered as ``orderlake_raw_drops``, or refreshed if it is already,
+    so that SQL over that name sees the partitions listed here.
+    """
+    drops = register_path(spark, "orderlake_raw_drops", table_path(root, "order_drops"))
     return drops.groupBy("region", "date").agg(
         F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("rows"))
 

@@ -50,6 +50,21 @@ def late_arriving_files(spark: SparkSession, root: str) -> DataFrame:
                         status.alias("status"), off.alias("hours_off")).where(F.col("status").isNotNull())
 
 
+def store_arrival_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and month of the drop date: files, files that arrived after 02:00 UTC the
+    next day, their share and their exact median delay in hours (null if none was late).
+
+    Re-uploads count. Files whose drop date is no real date are left out.
+    """
+    day = F.try_to_timestamp(F.col("drop_date"), F.lit("yyyy-MM-dd"))
+    delay = (F.unix_micros("arrived_at") - F.unix_micros(day + F.expr("INTERVAL 26 HOURS"))) / F.lit(3.6e9)
+    files = OrderLake(spark, root).drop_files.where(day.isNotNull()).select(
+        "store_id", F.date_format(day, "yyyy-MM").alias("month"), F.when(delay > 0, delay).alias("delay"))
+    return files.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("files"), F.count("delay").alias("late_files"),
+        (F.count("delay") / F.count(F.lit(1))).alias("late_share"), F.median("delay").alias("median_delay_hours"))
+
+
 def bookmark_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Log files taken twice, taken only by failed runs, or unknown to the manifest."""
     lake = OrderLake(spark, root)
@@ -136,6 +151,18 @@ SELECT source_file, region, drop_date, arrived_at,
 FROM f WHERE at_utc > due OR at_utc < day_start
 """
 
+STORE_ARRIVAL_SLA_SQL = """
+WITH f AS (
+  SELECT store_id, strftime(TRY_CAST(drop_date AS DATE), '%Y-%m') AS month,
+    (epoch_us(CAST(timezone('UTC', arrived_at) AS TIMESTAMP))
+     - epoch_us(TRY_CAST(drop_date AS DATE)::TIMESTAMP + INTERVAL 26 HOUR)) / 3.6e9 AS delay
+  FROM drop_files WHERE TRY_CAST(drop_date AS DATE) IS NOT NULL
+)
+SELECT store_id, month, count(*)::BIGINT AS files, count_if(delay > 0)::BIGINT AS late_files,
+  count_if(delay > 0) / count(*) AS late_share, median(delay) FILTER (delay > 0) AS median_delay_hours
+FROM f GROUP BY store_id, month
+"""
+
 BOOKMARK_ANOMALIES_SQL = """
 SELECT b.source_file, count(*)::BIGINT AS entries, count(committed_at)::BIGINT AS commits,
   count_if(committed_at IS NULL)::BIGINT AS failures,

@@ -23,6 +23,7 @@ CASES = [
     (audits.discover_partitions, audits.DISCOVER_PARTITIONS_SQL),
     (files.drop_file_reconciliation, files.DROP_FILE_RECONCILIATION_SQL),
     (files.late_arriving_files, files.LATE_ARRIVING_FILES_SQL),
+    (files.store_arrival_sla, files.STORE_ARRIVAL_SLA_SQL),
     (files.bookmark_anomalies, files.BOOKMARK_ANOMALIES_SQL),
     (files.pending_files, files.PENDING_FILES_SQL),
     (files.retry_file_detection, files.RETRY_FILE_DETECTION_SQL),
@@ -44,6 +45,33 @@ def test_preview_returns_rows_of_the_table(spark, sf_small):
     assert rows.exceptAll(OrderLake(spark, sf_small).order_drops).count() == 0
 
 
+def test_curated_preview_returns_rows_of_the_table(spark, sf_small):
+    from orderlake.sources.tables import OrderLake
+
+    rows = audits.preview_curated_table(spark, sf_small).collect()
+    assert len(rows) == 10
+    found = spark.createDataFrame(rows, audits.preview_curated_table(spark, sf_small).schema)
+    assert found.exceptAll(OrderLake(spark, sf_small).published_orders.select(*found.columns)).count() == 0
+
+
+def test_discovered_partitions_can_be_queried_by_name(spark, sf_small):
+    rows = audits.discover_partitions(spark, sf_small).count()
+    assert spark.sql("SELECT DISTINCT region, date FROM orderlake_raw_drops").count() == rows
+
+
+def test_arrival_report_of_hand_worked_files(spark, tmp_path):
+    import datetime as dt
+
+    # Made up for the test: store A has files 1, 2 and 4 hours late and one in time.
+    at = lambda hour: dt.datetime(2026, 3, 2, hour)
+    spark.createDataFrame(
+        [("A", "2026-03-01", at(3)), ("A", "2026-03-01", at(4)), ("A", "2026-03-01", at(6)), ("A", "2026-03-01", at(2)),
+         ("B", "2026-03-01", at(1)), ("B", "2026-02-30", at(9))],
+        "store_id string, drop_date string, arrived_at timestamp").write.parquet(str(tmp_path / "drop_files.parquet"))
+    got = sorted(map(tuple, files.store_arrival_sla(spark, str(tmp_path)).collect()))
+    assert got == [("A", "2026-03", 4, 3, 0.75, 2.0), ("B", "2026-03", 1, 0, 0.0, None)]
+
+
 def test_retry_detection_finds_an_identical_reupload(spark, tmp_path, sf_small):
     import pandas as pd
     import pyarrow.parquet as pq
