@@ -3,7 +3,8 @@
 Besides a weight per term, every term has a short vector, and the inner product of two
 terms' vectors is the weight of their meeting in one text: an insult next to the mention
 of a group can count for more than both alone. Terms are represented by hashes. The
-terms most associated with the label are chosen by distributed counts.
+terms chosen are those most associated with the label, alone or where two of them meet:
+words that are harmless alone can be toxic together.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ MOST_TRAINING_ROWS = 20_000
 MOST_TERMS = 4096
 LEAST_DOCUMENTS = 3
 LEAST_ASSOCIATION = 3.5  # standard deviations from the average share of labelled texts
+LEAST_PAIR_ASSOCIATION = 6.0  # as above, from the share of the pair's more telling term; high, as pairs are many
 FACTORS = 4
+_PAIRED_AT_ONCE = 256
+_TEXTS_AT_ONCE = 1024
 
 
 @dataclass
@@ -63,8 +67,8 @@ def _distinct_terms(column: pa.Array, terms: HashIndex | None = None) -> Iterato
         yield block.first, values[new], np.searchsorted(text[new], np.arange(len(block.bounds)))
 
 
-def _associated_terms(rows: DataFrame, most: int) -> np.ndarray:
-    """Hashes of the terms whose share of labelled texts differs most from the average."""
+def _term_counts(rows: DataFrame) -> DataFrame:
+    """(term, n, ones): in how many texts, and in how many labelled 1, each term stands."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,14 +79,87 @@ def _associated_terms(rows: DataFrame, most: int) -> np.ndarray:
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(np.bincount(which, minlength=len(found))),
                                        pa.array(np.bincount(which, label, len(found)).astype(np.int64))], ["term", "n", "ones"])
 
-    mean = rows.agg(F.avg("label")).first()[0] or 0.0
+    return rows.mapInArrow(count, "term long, n long, ones long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+
+
+def _associated_terms(counts: DataFrame, mean: float, most: int) -> np.ndarray:
+    """Hashes of the terms whose share of labelled texts differs most from the average."""
     spread = F.sqrt(F.col("n") * mean * (1 - mean)) + 0.5
-    counts = rows.mapInArrow(count, "term long, n long, ones long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
-    counts = counts.withColumn("strength", F.abs(F.col("ones") - F.col("n") * mean) / spread)
-    chosen = counts.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("strength") >= LEAST_ASSOCIATION)).orderBy(F.desc("strength"), "term").limit(most)
+    strengths = counts.withColumn("strength", F.abs(F.col("ones") - F.col("n") * mean) / spread)
+    chosen = strengths.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("strength") >= LEAST_ASSOCIATION)).orderBy(F.desc("strength"), "term").limit(most)
     return chosen.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64)
 
 
+def _excess(found: np.ndarray, n: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Standard deviations by which ``found`` of ``n`` texts exceed ``share``."""
+    return (found - n * share) / (np.sqrt(n * share * (1 - share)) + 0.5)
+
+
+def _least_meetings(share: float) -> int:
+    """The fewest texts of a label with this share that can make a pair associated with it."""
+    n = np.arange(1, MOST_TRAINING_ROWS * 100)
+    enough = _excess(n, n, np.float64(share)) >= LEAST_PAIR_ASSOCIATION
+    return int(n[enough.argmax()]) if enough.any() else len(n)
+
+
+def _paired_terms(rows: DataFrame, counts: DataFrame, mean: float, most: int) -> np.ndarray:
+    """Hashes of the terms of the ``most`` pairs that tell more of the label than either term.
+
+    All pairs are counted whose terms stand in enough texts to be associated at all.
+    """
+    often = counts.where((F.col("ones") >= _least_meetings(mean)) | (F.col("n") - F.col("ones") >= _least_meetings(1 - mean))).toPandas()
+    hashes = often["term"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    index, share = HashIndex(hashes), (often["ones"] / often["n"]).to_numpy(float)[order]
+    terms, edges, labels = _known_terms(rows, index)
+    text, size = np.repeat(np.arange(len(labels)), np.diff(edges)), len(hashes)
+
+    def meetings(first: int, label: int) -> np.ndarray:
+        """In how many texts with ``label`` the terms from ``first`` on meet all later ones."""
+        total = np.zeros((min(_PAIRED_AT_ONCE, size - first), size - first), np.float32)
+        chosen = np.flatnonzero(labels == label)
+        place = np.full(len(labels), -1)
+        place[chosen] = np.arange(len(chosen))
+        use = (place[text] >= 0) & (terms >= first)
+        row, column = place[text[use]], terms[use] - first
+        for at in range(0, len(chosen), _TEXTS_AT_ONCE):
+            a, b = np.searchsorted(row, [at, at + _TEXTS_AT_ONCE])
+            holds = np.zeros((_TEXTS_AT_ONCE, size - first), np.float32)
+            holds[row[a:b] - at, column[a:b]] = 1
+            total += holds[:, :len(total)].T @ holds
+        return total
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch.column(0).to_pylist():
+                ones, zeros = meetings(first, 1), meetings(first, 0)
+                own, other = share[first:first + len(ones), None], share[None, first:]
+                strength = np.maximum(_excess(ones, ones + zeros, np.maximum(np.maximum(own, other), mean)),
+                                      _excess(zeros, ones + zeros, 1 - np.minimum(np.minimum(own, other), mean)))
+                a, b = np.nonzero(np.triu(strength >= LEAST_PAIR_ASSOCIATION, 1))
+                yield pa.record_batch([pa.array(a + first), pa.array(b + first), pa.array(strength[a, b].astype(float))], ["a", "b", "strength"])
+
+    blocks = -(-size // _PAIRED_AT_ONCE)
+    pairs = rows.sparkSession.range(0, blocks * _PAIRED_AT_ONCE, _PAIRED_AT_ONCE, max(1, blocks)).mapInArrow(compare, "a long, b long, strength double")
+    chosen = pairs.orderBy(F.desc("strength"), "a", "b").limit(most).toPandas()
+    return index.keys[np.union1d(chosen["a"], chosen["b"]).astype(np.int64)]
+
+
+def _known_terms(rows: DataFrame, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(terms, edges, labels) of all texts, with terms as their numbers in ``index``."""
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, terms, edges in _distinct_terms(batch.column(0), index):
+                yield pa.record_batch([pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(terms, pa.int32())),
+                                       batch.column(1).slice(first, len(edges) - 1)], ["terms", "label"])
+
+    found = rows.mapInArrow(known, "terms array<int>, label int").toArrow()
+    lists = found["terms"].combine_chunks()
+    edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
+    return lists.flatten().to_numpy(), edges, found["label"].to_numpy()
+
+
 def _fit(terms: np.ndarray, edges: np.ndarray, labels: np.ndarray, index: HashIndex, steps: int = 300, penalty: float = 0.3) -> FactorizationMachine:
     """Minimise the penalised log loss with Adam steps over all rows."""
     size, n = len(index.keys), len(labels)
@@ -110,22 +187,18 @@ def _fit(terms: np.ndarray, edges: np.ndarray, labels: np.ndarray, index: HashIn
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
                    most_rows: int = MOST_TRAINING_ROWS, most_terms: int = MOST_TERMS) -> FactorizationMachine:
-    """Fit on at most ``most_rows`` labelled documents, picked by a hash of their id."""
+    """Fit on at most ``most_rows`` labelled documents, picked by a hash of their id.
+
+    The model has at most ``most_terms`` terms for what they tell alone, and as many for
+    what they tell in pairs.
+    """
     picked = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(
         F.max(F.col(label_column).cast("int")).alias("label")).orderBy(F.xxhash64("id"), "id").limit(most_rows)
     rows = keep(docs.join(F.broadcast(picked), docs[id_column] == picked["id"]).select(F.coalesce(text_column, F.lit("")).alias("text"), "label"), "labelled")
-    index = HashIndex(_associated_terms(rows, most_terms))
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, terms, edges in _distinct_terms(batch.column(0), index):
-                yield pa.record_batch([pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(terms, pa.int32())),
-                                       batch.column(1).slice(first, len(edges) - 1)], ["terms", "label"])
-
-    found = rows.mapInArrow(known, "terms array<int>, label int").toArrow()
-    lists = found["terms"].combine_chunks()
-    edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
-    return _fit(lists.flatten().to_numpy().astype(np.int64), edges, found["label"].to_numpy().astype(float), index)
+    mean, counts = rows.agg(F.avg("label")).first()[0] or 0.0, keep(_term_counts(rows), "term-counts")
+    index = HashIndex(np.union1d(_associated_terms(counts, mean, most_terms), _paired_terms(rows, counts, mean, most_terms // 2)))
+    terms, edges, labels = _known_terms(rows, index)
+    return _fit(terms.astype(np.int64), edges, labels.astype(float), index)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_column: str = "text") -> DataFrame:
