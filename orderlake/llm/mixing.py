@@ -90,14 +90,18 @@ def balance(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
         weights: tuple[float, ...] = SOURCE_WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
-    """(id, source, size, source_size, target, rate, copies) of every row.
+    """``docs`` without the text, with (size, source_size, target, rate, copies) of every row.
 
     ``copies`` is 0, 1 or 2; the copies of a source's documents together hold about its
     target number of words. Null texts have size 0 and, like all texts without words,
     no copy. A null source is a source of its own. Repeated rows are mixed like others,
-    and the same rows always give the same copies.
+    and the same rows always give the same copies. Columns of ``docs`` that have the names
+    of new ones are replaced.
     """
-    sizes = keep(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")), "sizes")
+    added = (id_column, source_column, text_column, "size", "source_size", "target", "rate", "copies")
+    own = {c: f"own{i}" for i, c in enumerate(docs.columns) if c not in added}
+    sizes = keep(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
+                             F.xxhash64(text_column).alias("key"), *(F.col(c).alias(o) for c, o in own.items())), "sizes")
     targets = keep(source_targets(sizes.select("source", "size")), "targets")
     tilts = balance(sizes.select("source", "size"), targets)
     per_source = targets.join(tilts.withColumnRenamed("source", "of"), targets["source"].eqNullSafe(F.col("of")), "left").drop("of").withColumnRenamed("source", "of")
@@ -109,16 +113,16 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     bins = binned.groupBy("source", "bin", "stripe").agg(F.sum(F.col("rate").cast("decimal(28,12)")).alias("own"))
     before = Window.partitionBy("source").orderBy("bin", "stripe").rowsBetween(Window.unboundedPreceding, -1)
     starts = bins.select(F.col("source").alias("s"), F.col("bin").alias("b"), F.col("stripe").alias("t"), F.coalesce(F.sum("own").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("source", "bin", "stripe").orderBy("size", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "bin", "stripe").orderBy("size", "id", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = binned.withColumn("sum", F.sum(F.col("rate").cast("decimal(28,12)")).over(within)).join(
         starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") == F.col("b")) & (F.col("stripe") == F.col("t")))
     until = F.col("start") + F.col("sum") + F.lit(0.5).cast("decimal(2,1)")
     copies = F.floor(until) - F.floor(until - F.col("rate").cast("decimal(28,12)"))
     return placed.select(F.col("id").alias(id_column), F.col("source").alias(source_column), "size", "source_size", "target", "rate",
-                         F.least(copies, F.lit(MOST_COPIES)).cast("long").alias("copies"))
+                         F.least(copies, F.lit(MOST_COPIES)).cast("long").alias("copies"), *(F.col(o).alias(c) for c, o in own.items()))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
-    return mix(read_table(spark, root, "documents")).select(
+    return mix(read_table(spark, root, "documents").select("doc_id", "text", "source")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

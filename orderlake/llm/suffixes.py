@@ -223,7 +223,7 @@ def _same_text(a: DataFrame, b: DataFrame) -> Column:
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
-    """(id, n_bytes, spans, kept): each text without the bytes of repeated strings.
+    """``docs`` with (n_bytes, spans, kept) for the text: it without the bytes of repeated strings.
 
     A string of ``length`` bytes repeats when it also starts anywhere else: in another
     row, or elsewhere in the same text. ``spans`` are the maximal removed ranges
@@ -231,10 +231,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``whole_characters``, characters that are only partly covered are kept whole.
     Null texts count as empty; texts shorter than ``length`` are returned as they are;
     repeated rows are copies of each other, so both lose all their bytes if long enough.
+    Every row keeps its other columns; those that have the names of new ones are replaced.
     """
     if length < 2 * _GRAM:
         raise ValueError(f"length must be at least {2 * _GRAM}")
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    others = [f for f in docs.schema.fields if f.name not in (id_column, text_column, "n_bytes", "spans", "kept")]
+    own = [f"own{i}" for i in range(len(others))]
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+                       *(F.col(f.name).alias(o) for f, o in zip(others, own, strict=True))).withColumn("key", F.xxhash64("text"))
+    texts = rows.select("id", "text", "key")
     long = texts.where(F.octet_length("text") >= length)
     common = _common_grams(long, length)
 
@@ -290,16 +295,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 kept.append(b"".join([*left, text[at:]]) if now else text)
                 sizes.append(len(text))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-                                   pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
+                                   pa.array(kept, pa.binary()), *batch.columns[3:]], ["id", "n_bytes", "spans", "kept", *own])
 
     out = T.StructType([T.StructField(id_column, id_type), T.StructField("n_bytes", T.LongType()),
                         T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))),
-                        T.StructField("kept", T.BinaryType())])
-    return texts.join(per_text, _same_text(texts, per_text), "left").select(texts["id"], "text", "runs").mapInArrow(drop, out)
+                        T.StructField("kept", T.BinaryType()), *others])
+    return rows.join(per_text, _same_text(rows, per_text), "left").select(rows["id"], "text", "runs", *own).mapInArrow(drop, out)
 
 
 def suffix_array_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What removing every repeated 400-byte string takes from each document."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
-    return remove_repeats(read_table(spark, root, "documents")).select(
+    return remove_repeats(read_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
