@@ -49,6 +49,7 @@ def keep_latest_arrival(
     drops: DataFrame,
     arrival: Column,
     columns: Sequence[str] = RAW_COLUMNS,
+    keys: Sequence[str] = ("order_id",),
 ) -> DataFrame:
     """One row per order_id, from the file that arrived last (then the greatest file name).
 
@@ -56,8 +57,8 @@ def keep_latest_arrival(
     repeatable.
     """
     order = [arrival.desc_nulls_last(), F.col("source_file").desc_nulls_last()]
-    rest = [c for c in columns if c != "order_id"]
-    return keep_latest(drops, ["order_id"], order, tie_break=rest)
+    rest = [c for c in columns if c not in keys]
+    return keep_latest(drops, keys, order, tie_break=rest)
 
 
 def clean(

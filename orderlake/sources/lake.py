@@ -5,8 +5,9 @@ raw JSON trees and CSV exports.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -79,6 +80,59 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def written_partitions(spark: SparkSession, path: str, parts: Sequence[str] = PARTITION_COLUMNS) -> set[tuple]:
+    """The partitions of the table at ``path``, as texts (null for a null value), from its folder names."""
+    fs, root = _file_system(spark, path + "/*" * len(parts))
+    found = set()
+    for status in fs.globStatus(root) or []:
+        names = str(status.getPath().toString()).split("/")[-len(parts):]
+        if all("=" in name for name in names):
+            values = [unquote(name.split("=", 1)[1]) for name in names]
+            found.add(tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values))
+    return found
+
+
+def save_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small file, which appears whole or not at all."""
+    fs, at = _file_system(spark, path)
+    begun = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".part")
+    out = fs.create(begun, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if not fs.rename(begun, at):
+        raise FileExistsError(path)
+
+
+def saved_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder``, in order; none if it does not exist."""
+    fs, root = _file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)) if fs.exists(root) else []
+
+
+def saved_text(spark: SparkSession, path: str) -> str:
+    fs, at = _file_system(spark, path)
+    stream = fs.open(at)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def name_in_zone(root: str) -> Column:
+    """The file a row was read from, named from the zone's own folder on (``raw/region=...``),
+    as manifests and consumption logs name it."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    zone = root.rstrip("/").split("/")[-1]
+    return F.concat(F.lit(zone), F.regexp_extract(path, rf"/\Q{zone}\E(/[^/=]+=.*)$", 1))
+
+
 def scan_curated(spark: SparkSession, path: str) -> DataFrame:
     """Read the curated table, failing with PROCESSED_DATA_EMPTY when it holds no files."""
     if not has_files(spark, path):
@@ -93,7 +147,7 @@ def scan_json_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read a raw zone of ``region=<R>/date=<D>/*.jsonl`` files with the declared schema.
 
     Absent keys become null, ``region`` and ``date`` come from the folder names as text,
-    and the file path is kept as ``source_file``. Malformed lines keep their text in
+    and ``source_file`` names the file as the manifest does. Malformed lines keep their text in
     ``_corrupt_record`` instead of turning into an all-null order.
     """
     schema = T.StructType(
@@ -111,7 +165,7 @@ def scan_json_tree(spark: SparkSession, root: str) -> DataFrame:
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("allowSingleQuotes", "false")
         .json(root)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+        .withColumn("source_file", name_in_zone(root))
     )
 
 
