@@ -18,21 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import (
     audits,
+    baskets,
+    erasure,
     estimates,
     files,
     history,
     landing,
+    monitoring,
     publish,
     quality_jobs,
     rebuild,
+    repair,
     report_history,
     reports,
+    serving,
     sharing,
 )
 from orderlake.session import RECOMMENDED_CONF
 
-_MODULES = [audits, estimates, files, history, landing, publish, quality_jobs, rebuild,
-            report_history, reports, sharing]
+_MODULES = [audits, baskets, erasure, estimates, files, history, landing, monitoring, publish,
+            quality_jobs, rebuild, repair, report_history, reports, serving, sharing]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

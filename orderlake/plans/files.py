@@ -7,7 +7,7 @@ per-file aggregates, never between raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import RAW_COLUMNS
@@ -99,27 +99,35 @@ def _row_hash(cols, seed: str) -> F.Column:
     return F.xxhash64(F.lit(seed), nulls, *[F.col(c) for c in cols])
 
 
-def retry_file_detection(spark: SparkSession, root: str) -> DataFrame:
-    """Files whose records equal those of an earlier-arriving file (a re-upload).
+def contained_files(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """(source_file, original_file): files whose distinct records all occur in one file that
+    arrived earlier, with the earliest such file.
 
-    A file's content is the multiset of its rows without ``source_file``. It is summarised
-    per file by its row count and two order-independent sums of 64-bit row hashes, so
-    files are compared through one small row each instead of row by row.
+    ``records`` holds (source_file, record) and ``arrivals`` (source_file, arrived_at). A file
+    that holds all records of another also holds its rarest one, so only files that share
+    that record are compared.
     """
+    records = records.distinct().join(arrivals, "source_file")
+    spread = records.groupBy("record").agg(F.count("*").alias("files"))
+    rarest = records.join(spread, "record").groupBy("source_file", "arrived_at").agg(
+        F.count("*").alias("size"), F.min(F.struct("files", "record")).alias("rarest")).where("rarest.files > 1")
+    others = records.select(F.col("source_file").alias("original_file"), F.col("arrived_at").alias("before"), "record")
+    earlier = (F.col("before") < F.col("arrived_at")) | ((F.col("before") == F.col("arrived_at")) & (F.col("original_file") < F.col("source_file")))
+    candidates = rarest.withColumn("record", F.col("rarest.record")).join(others, "record").where(earlier).drop("record", "rarest")
+    shared = candidates.join(records.select("source_file", "record"), "source_file").join(
+        others.select("original_file", "record"), ["original_file", "record"])
+    whole = shared.groupBy("source_file", "original_file", "before", "size").count().where(F.col("count") == F.col("size"))
+    return whole.groupBy("source_file").agg(F.min(F.struct("before", "original_file")).alias("first")).select("source_file", "first.original_file")
+
+
+def retry_file_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Files that were uploaded again: every record was already in one earlier file, however
+    often it is repeated in either. ``rows`` counts all rows of the later file."""
     lake = OrderLake(spark, root)
-    cols = [c for c in RAW_COLUMNS]
-    sums = []
-    for seed in ("a", "b"):
-        h = _row_hash(cols, seed)
-        # Sum the high and low halves separately so the sums cannot overflow.
-        sums += [F.sum(F.shiftright(h, 32)).alias(f"{seed}_hi"),
-                 F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"{seed}_lo")]
-    per_file = lake.order_drops.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), *sums)
-    files = per_file.join(lake.drop_files.select("source_file", "arrived_at"), "source_file")
-    w = Window.partitionBy("rows", "a_hi", "a_lo", "b_hi", "b_lo").orderBy(F.col("arrived_at"), F.col("source_file"))
-    ranked = files.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "original_file", F.first("source_file").over(w))
-    return ranked.where(F.col("_pos") > 1).select("source_file", "original_file", "rows")
+    record = F.struct(_row_hash(RAW_COLUMNS, "a").alias("a"), _row_hash(RAW_COLUMNS, "b").alias("b"))
+    found = contained_files(lake.order_drops.select("source_file", record.alias("record")), lake.drop_files.select("source_file", "arrived_at"))
+    rows = lake.order_drops.groupBy("source_file").agg(F.count("*").alias("rows"))
+    return found.join(rows, "source_file").select("source_file", "original_file", "rows")
 
 
 # DuckDB statements of the file audits, used to test the plans above.
@@ -183,18 +191,18 @@ WHERE d.source_file NOT IN (SELECT source_file FROM bookmark_log WHERE committed
 """
 
 RETRY_FILE_DETECTION_SQL = """
-WITH content AS (
-  SELECT source_file, count(*)::BIGINT AS rows,
-    list_sort(list(to_json(struct_pack(order_id, customer_id, product_id, product_name, quantity,
-      unit_price, currency, order_date, store_id, payment_method, status, region, date)))) AS body
-  FROM order_drops GROUP BY source_file
-), files AS (
-  SELECT c.*, d.arrived_at FROM content c JOIN drop_files d USING (source_file)
-), ranked AS (
-  SELECT source_file, rows,
-    first_value(source_file) OVER (PARTITION BY body ORDER BY arrived_at, source_file) AS original_file,
-    row_number() OVER (PARTITION BY body ORDER BY arrived_at, source_file) AS pos
-  FROM files
+WITH records AS (
+  SELECT DISTINCT o.source_file, d.arrived_at, to_json(struct_pack(order_id, customer_id, product_id, product_name, quantity,
+    unit_price, currency, order_date, o.store_id, payment_method, status, o.region, date)) AS body
+  FROM order_drops o JOIN drop_files d USING (source_file)
+), sizes AS (SELECT source_file, count(*) AS n FROM records GROUP BY source_file),
+pairs AS (
+  SELECT l.source_file, e.source_file AS original_file, any_value(e.arrived_at) AS before, count(*) AS shared
+  FROM records l JOIN records e ON l.body = e.body
+    AND (e.arrived_at < l.arrived_at OR (e.arrived_at = l.arrived_at AND e.source_file < l.source_file))
+  GROUP BY ALL
 )
-SELECT source_file, original_file, rows FROM ranked WHERE pos > 1
+SELECT p.source_file, arg_min(p.original_file, (before, p.original_file)) AS original_file,
+  (SELECT count(*) FROM order_drops o WHERE o.source_file = p.source_file)::BIGINT AS rows
+FROM pairs p JOIN sizes s USING (source_file) WHERE shared = n GROUP BY p.source_file
 """
