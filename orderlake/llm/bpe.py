@@ -32,9 +32,10 @@ from orderlake.llm.words import text_blocks, utf8_buffers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # the Unicode property White_Space
 _LONG_PIECE = 200
-_KEPT_PIECES = 1_000_000
+_KEPT_BYTES = 128 << 20  # of words and their ids, with what Python needs for each
+_WORD_BYTES = 200
 _ENCODED_AT_ONCE = 50_000
-_TEXT_AT_ONCE = 8 << 20
+_TEXT_AT_ONCE = 4 << 20
 _DECODED_AT_ONCE = 1000
 
 # Token rows (piece, first byte, end, id). `merges` holds per pair of ids one number made
@@ -97,17 +98,19 @@ class Lists(NamedTuple):
 
 
 class KnownWords:
-    """Token ids of the words a task has met, up to a number of words."""
+    """Token ids of the words a task has met, up to a size in memory."""
 
     def __init__(self):
         self.clear()
 
     def clear(self) -> None:
         self.place: dict[str, int] = {}
+        self.size = 0
         self.lists = Lists(np.zeros(0, np.int32), np.zeros(1, np.int64))
 
     def add(self, words: list[str], ids: Lists) -> None:
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.size += sum(map(len, words)) + _WORD_BYTES * len(words) + ids.values.nbytes
         old = self.lists
         self.lists = Lists(np.concatenate([old.values, ids.values]), np.concatenate([old.edges, ids.edges[1:] + old.edges[-1]]))
 
@@ -183,7 +186,7 @@ class BytePairTokenizer:
         view = memoryview(data)
         for at, to in text_blocks(bounds, _TEXT_AT_ONCE):
             words = [cut.findall(str(view[a:b], "utf-8")) for a, b in zip(bounds[at:to].tolist(), bounds[at + 1:to + 1].tolist(), strict=True)]
-            if len(known.place) > _KEPT_PIECES:
+            if known.size > _KEPT_BYTES:
                 known.clear()
             new = list(set().union(*words).difference(known.place))
             split = [self._pieces.findall(w) for w in new]
@@ -226,6 +229,18 @@ def decode(docs: DataFrame, tokenizer: BytePairTokenizer, ids_column: str = "ids
     return with_text_columns(docs, ids_column, [T.StructField("decoded", T.BinaryType())], lambda ids: [tokenizer.decode_ids(ids)])
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: BytePairTokenizer, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` as :func:`encode` and :func:`decode` make them, in
+    one pass: a task needs the vocabulary and its database once."""
+    known = KnownWords()
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = tokenizer.encode_texts(texts, known)
+        return [ids, tokenizer.decode_ids(ids)]
+
+    return with_text_columns(docs, text_column, [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())], both)
+
+
 def byte_pair_round_trip(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them.
 
@@ -234,7 +249,7 @@ def byte_pair_round_trip(spark: SparkSession, root: str, ranks_path: str | None
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokenizer = BytePairTokenizer.from_file(spark, path)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return decode(encode(docs, tokenizer).drop("text"), tokenizer).select(
+    return encode_and_decode(docs, tokenizer).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
