@@ -21,7 +21,6 @@ from orderlake.llm.storage import keep, read_table
 SCALE = 256
 ROWS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 256
-_MOST_BITS = 40
 
 
 def _blocks(df: DataFrame, size: int) -> DataFrame:
@@ -36,8 +35,8 @@ def _sliced(table: pa.Table) -> pa.Table:
     width = table["width"][0].as_py()
     values = table["values"].combine_chunks().flatten().to_numpy().reshape(len(ids), width)
     least = int(values.min()) if values.size else 0
-    bits = int(values.max() - least).bit_length() if values.size else 0
-    shifted = (values - least).T.astype(np.uint64)
+    bits = (int(values.max()) - least).bit_length() if values.size else 0
+    shifted = values.T.astype(np.uint64) - np.uint64(least % (1 << 64))
     slices = [np.packbits((shifted >> np.uint64(b) & np.uint64(1)).astype(bool), axis=1) for b in range(bits)]
     data = np.stack(slices).tobytes() if slices else b""
     return pa.table({"width": pa.array([width], pa.int32()), "least": [least], "bits": pa.array([bits], pa.int32()), "ids": [ids.tobytes()], "slices": [data]})
@@ -120,14 +119,13 @@ def _search(k: int):
                         mask[own] = 0
                         others = np.packbits(mask).view(np.uint64)
                     best = _best(digits, others, k)
-                    score = np.zeros(len(best), np.int64)
-                    for weight, digit in enumerate(digits):
-                        if digit is not None:
-                            score += np.unpackbits(digit.view(np.uint8))[best].astype(np.int64) << weight
-                    score += int(query.sum()) * least - int(factor[negative].sum()) * ((1 << bits) - 1)
+                    # Scores are whole numbers of any size here; one beyond 64 bits is an error below.
+                    set_digits = [(weight, np.unpackbits(digit.view(np.uint8))[best].tolist()) for weight, digit in enumerate(digits) if digit is not None]
+                    offset = sum(query.tolist()) * least - sum(factor[negative].tolist()) * ((1 << bits) - 1)
+                    score = np.array([offset + sum(bit << weight for weight, each in set_digits if (bit := each[i])) for i in range(len(best))], object)
                     found.append((np.full(len(best), query_id), ids[best], score))
                 if found:
-                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+                    yield pa.record_batch([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
     return run
 
@@ -138,12 +136,16 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, id_colu
 
     The score is the inner product of the components, each ``floor(scale * x)``. A
     query's own row is no candidate, and vectors are compared with those of equal length.
-    Rows whose id or vector is null, or whose vector holds a null or non-finite component
-    or one of 2**40 or more when scaled, take no part. Of rows that repeat an id, the one
+    Rows whose id or vector is null, or whose vector holds a null or non-finite component,
+    take no part. A component or score that exceeds 64 bits when scaled is an error. Of rows that repeat an id, the one
     with the least vector counts.
     """
-    scaled = F.transform(F.col(vector_column), lambda x: F.floor(x.cast("double") * scale))
-    fine = F.forall(F.col(vector_column), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < float(1 << _MOST_BITS)))
+    def whole(x: Column) -> Column:
+        value = F.floor(x.cast("double") * scale)
+        return F.when(F.abs(x.cast("double") * scale) < float(1 << 62), value).otherwise(F.raise_error(F.lit("a vector component is too large to be scaled")).cast("long"))
+
+    scaled = F.transform(F.col(vector_column), whole)
+    fine = F.forall(F.col(vector_column), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull()).where(fine).select(
         F.col(id_column).cast("long").alias("id"), scaled.cast("array<long>").alias("values"), F.coalesce(is_query, F.lit(False)).alias("query"))
     rows = keep(rows.groupBy("id").agg(

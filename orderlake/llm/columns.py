@@ -27,6 +27,13 @@ def with_text_columns(df: DataFrame, text_column: str, fields: list[T.StructFiel
     return df.mapInArrow(run, T.StructType([*df.schema.fields, *fields]))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 def fold_of(id_column: str, folds: int) -> Column:
     """crc32 of the id's text modulo ``folds``: a fixed split of documents."""
     return F.crc32(F.col(id_column).cast("string")) % folds

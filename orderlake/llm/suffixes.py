@@ -304,7 +304,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def suffix_array_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """What removing every repeated 400-byte string takes from each document."""
+    """What removing every repeated 400-byte string takes from each document, and what is left:
+    ``text`` reads characters that were cut apart as replacement marks."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
     return remove_repeats(read_table(spark, root, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.decode(F.col("kept"), "UTF-8").alias("text"))

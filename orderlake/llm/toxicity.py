@@ -24,7 +24,6 @@ from orderlake.llm.storage import keep, read_table
 from orderlake.llm.words import HashIndex, scan_words
 
 MOST_TRAINING_ROWS = 20_000
-MOST_TERMS = 4096
 LEAST_DOCUMENTS = 3
 LEAST_ASSOCIATION = 3.5  # standard deviations from the average share of labelled texts
 LEAST_PAIR_ASSOCIATION = 6.0  # as above, from the share of the pair's more telling term; high, as pairs are many
@@ -82,11 +81,11 @@ def _term_counts(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(count, "term long, n long, ones long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
 
 
-def _associated_terms(counts: DataFrame, mean: float, most: int) -> np.ndarray:
-    """Hashes of the terms whose share of labelled texts differs most from the average."""
+def _associated_terms(counts: DataFrame, mean: float) -> np.ndarray:
+    """Hashes of the terms whose share of labelled texts differs clearly from the average."""
     spread = F.sqrt(F.col("n") * mean * (1 - mean)) + 0.5
     strengths = counts.withColumn("strength", F.abs(F.col("ones") - F.col("n") * mean) / spread)
-    chosen = strengths.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("strength") >= LEAST_ASSOCIATION)).orderBy(F.desc("strength"), "term").limit(most)
+    chosen = strengths.where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("strength") >= LEAST_ASSOCIATION))
     return chosen.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64)
 
 
@@ -102,8 +101,8 @@ def _least_meetings(share: float) -> int:
     return int(n[enough.argmax()]) if enough.any() else len(n)
 
 
-def _paired_terms(rows: DataFrame, counts: DataFrame, mean: float, most: int) -> np.ndarray:
-    """Hashes of the terms of the ``most`` pairs that tell more of the label than either term.
+def _paired_terms(rows: DataFrame, counts: DataFrame, mean: float) -> np.ndarray:
+    """Hashes of the terms of all pairs that tell clearly more of the label than either term.
 
     All pairs are counted whose terms stand in enough texts to be associated at all.
     """
@@ -137,12 +136,11 @@ def _paired_terms(rows: DataFrame, counts: DataFrame, mean: float, most: int) ->
                 strength = np.maximum(_excess(ones, ones + zeros, np.maximum(np.maximum(own, other), mean)),
                                       _excess(zeros, ones + zeros, 1 - np.minimum(np.minimum(own, other), mean)))
                 a, b = np.nonzero(np.triu(strength >= LEAST_PAIR_ASSOCIATION, 1))
-                yield pa.record_batch([pa.array(a + first), pa.array(b + first), pa.array(strength[a, b].astype(float))], ["a", "b", "strength"])
+                yield pa.record_batch([pa.array(np.union1d(a, b) + first)], ["term"])
 
     blocks = -(-size // _PAIRED_AT_ONCE)
-    pairs = rows.sparkSession.range(0, blocks * _PAIRED_AT_ONCE, _PAIRED_AT_ONCE, max(1, blocks)).mapInArrow(compare, "a long, b long, strength double")
-    chosen = pairs.orderBy(F.desc("strength"), "a", "b").limit(most).toPandas()
-    return index.keys[np.union1d(chosen["a"], chosen["b"]).astype(np.int64)]
+    pairs = rows.sparkSession.range(0, blocks * _PAIRED_AT_ONCE, _PAIRED_AT_ONCE, max(1, blocks)).mapInArrow(compare, "term long")
+    return index.keys[pairs.distinct().toPandas()["term"].to_numpy(np.int64)]
 
 
 def _known_terms(rows: DataFrame, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,17 +184,18 @@ def _fit(terms: np.ndarray, edges: np.ndarray, labels: np.ndarray, index: HashIn
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-                   most_rows: int = MOST_TRAINING_ROWS, most_terms: int = MOST_TERMS) -> FactorizationMachine:
+                   most_rows: int = MOST_TRAINING_ROWS) -> FactorizationMachine:
     """Fit on at most ``most_rows`` labelled documents, picked by a hash of their id.
 
-    The model has at most ``most_terms`` terms for what they tell alone, and as many for
-    what they tell in pairs.
+    The model has every term that is associated with the label in these documents, alone or
+    in a pair with another. Other columns of both tables are not looked at.
     """
     picked = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(
         F.max(F.col(label_column).cast("int")).alias("label")).orderBy(F.xxhash64("id"), "id").limit(most_rows)
-    rows = keep(docs.join(F.broadcast(picked), docs[id_column] == picked["id"]).select(F.coalesce(text_column, F.lit("")).alias("text"), "label"), "labelled")
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = keep(texts.join(F.broadcast(picked), "id").select("text", "label"), "labelled")
     mean, counts = rows.agg(F.avg("label")).first()[0] or 0.0, keep(_term_counts(rows), "term-counts")
-    index = HashIndex(np.union1d(_associated_terms(counts, mean, most_terms), _paired_terms(rows, counts, mean, most_terms // 2)))
+    index = HashIndex(np.union1d(_associated_terms(counts, mean), _paired_terms(rows, counts, mean)))
     terms, edges, labels = _known_terms(rows, index)
     return _fit(terms.astype(np.int64), edges, labels.astype(float), index)
 
