@@ -45,20 +45,27 @@ def keep_latest(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def keep_latest_arrival(
-    drops: DataFrame,
-    arrival: Column,
-    columns: Sequence[str] = RAW_COLUMNS,
-    keys: Sequence[str] = ("order_id",),
-) -> DataFrame:
+CONTENT = "_content"
+
+
+def with_content_hash(drops: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """``drops`` with one number that stands for a row's values, nulls and their places included.
+
+    Added before rows are joined or shuffled, it can decide ties later without the columns.
+    """
+    return drops.withColumn(CONTENT, F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in columns]))
+
+
+def keep_latest_arrival(drops: DataFrame, arrival: Column, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """One row per order_id, from the file that arrived last (then the greatest file name).
 
-    Differing rows of one file are resolved by their values so that the survivor is
-    repeatable.
+    Differing rows of one file are resolved by a hash of their values, so that the survivor
+    is repeatable and only columns that are used afterwards are shuffled.
     """
-    order = [arrival.desc_nulls_last(), F.col("source_file").desc_nulls_last()]
-    rest = [c for c in columns if c not in keys]
-    return keep_latest(drops, keys, order, tie_break=rest)
+    if CONTENT not in drops.columns:
+        drops = with_content_hash(drops)
+    order = [arrival.desc_nulls_last(), F.col("source_file").desc_nulls_last(), F.col(CONTENT)]
+    return keep_latest(drops, keys, order).drop(CONTENT)
 
 
 def clean(

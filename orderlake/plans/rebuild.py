@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.operators.cleaning import clean, clean_orders as clean_chain, keep_latest_arrival, require_rows
+from orderlake.operators.cleaning import clean, clean_orders as clean_chain, keep_latest_arrival, require_rows, with_content_hash
 from orderlake.schemas import RAW_COLUMNS, RAW_TABLE_SCHEMA
 from orderlake.session import new_work_path
 from orderlake.sources.lake import overwrite_partitions, read_curated, write_partitioned
@@ -26,7 +26,7 @@ def raw_drops(lake: OrderLake) -> DataFrame:
 
 def latest_versions(drops: DataFrame, files: DataFrame) -> DataFrame:
     """One raw row per order_id: the version from the latest-arriving file."""
-    return keep_latest_arrival(with_arrival(drops, files), F.col("arrived_at")).select(*RAW_COLUMNS)
+    return keep_latest_arrival(with_arrival(with_content_hash(drops), files), F.col("arrived_at")).select(*RAW_COLUMNS)
 
 
 def rebuilt_orders(drops: DataFrame, files: DataFrame) -> DataFrame:

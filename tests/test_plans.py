@@ -83,3 +83,18 @@ def test_touched_partitions_are_pruned_not_joined(spark, sf_small, tmp_path):
     assert inside.count() == live.where(
         ((F.col("region") == "US") & (F.col("year") == 2026) & (F.col("month") == 1))
         | ((F.col("region") == "EU") & F.col("year").isNull())).count()
+
+
+def test_reports_shuffle_only_columns_they_use(spark, sf_small):
+    text = formatted(reports.partition_row_counts(spark, sf_small))
+    shuffled = [inputs for inputs, keys in re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(([^,]*)", text) if "order_id" in keys]
+    assert shuffled
+    for columns in shuffled:
+        names = {c.split("#")[0].strip() for c in columns.split(",")}
+        assert names <= {"order_id", "customer_id", "order_date", "region", "arrived_at", "source_file", "_content"}
+
+
+def test_offending_values_take_one_scan(spark, sf_small):
+    from orderlake.operators.quality import offending_values
+
+    assert formatted(offending_values(OrderLake(spark, sf_small).published_orders)).count("ReadSchema") == 1
