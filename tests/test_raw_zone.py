@@ -78,3 +78,17 @@ def test_json_tree_names_files_as_the_manifest_does(spark, tmp_path):
     write(tmp_path, FIRST[4:], [order("o1", 1)])
     row = scan_json_tree(spark, str(tmp_path / "raw")).first()
     assert (row["source_file"], row["region"], row["date"]) == (FIRST, "US", "2026-05-02")
+
+
+def test_command_line_takes_database_table_and_target(spark, tmp_path, capsys):
+    from orderlake.__main__ import main
+
+    write(tmp_path, "region=US/date=2026-05-02/a.jsonl", [order("o1", 1), order("o2", 2)])
+    name = f"cli_{abs(hash(str(tmp_path))) % 10**8}"
+    register_line_zone(spark, f"default.{name}", str(tmp_path / "raw"))
+    asked = ["publish_raw_table", "--database", "default", "--table", name, "--target", str(tmp_path / "orders"), "--name", f"curated_{name}"]
+    assert main(asked, spark) == 0
+    assert spark.table(f"curated_{name}").count() == 2
+    write(tmp_path, "region=US/date=2026-05-03/b.jsonl", [order("o3", 1, quantity=0)])
+    assert main(asked, spark) == 1
+    assert "quantity" in capsys.readouterr().err
