@@ -28,13 +28,16 @@ from orderlake.plans import (
     files,
     history,
     landing,
+    live_rebuild,
     monitoring,
+    partial_validation,
     publish,
     quality_jobs,
     rebuild,
     repair,
     report_history,
     reports,
+    restatements,
     serving,
     sharing,
 )
@@ -42,8 +45,8 @@ from orderlake.plans.raw_zone import publish_raw_table
 from orderlake.session import RECOMMENDED_CONF, new_work_path
 from orderlake.sources.curated import CuratedTable
 
-_MODULES = [audits, baskets, erasure, estimates, files, history, landing, monitoring, publish,
-            quality_jobs, rebuild, repair, report_history, reports, serving, sharing]
+_MODULES = [audits, baskets, erasure, estimates, files, history, landing, live_rebuild, monitoring,
+            partial_validation, publish, quality_jobs, rebuild, repair, report_history, reports, restatements, serving, sharing]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

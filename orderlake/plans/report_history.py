@@ -1,13 +1,40 @@
-"""Analyses of the history of validation reports: flattening, monthly trends, failure
-streaks and table-size drift between runs."""
+"""The history of validation reports: keeping it, flattening, monthly trends, failure streaks
+and table-size drift between runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
+from pyspark.sql import types as T
+
+from orderlake.operators.merging import partitions_of, rows_in
+from orderlake.plans.quality_jobs import SUITE_SQL, validate_table
+from orderlake.schemas import QUALITY_REPORT_SCHEMA
+from orderlake.session import new_work_path
+from orderlake.sources.curated import CuratedTable
+from orderlake.sources.lake import write_partitioned
 from orderlake.sources.tables import OrderLake
 
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("timestamp_utc", T.StringType()),
+    T.StructField("check_index", T.IntegerType()),
+    T.StructField("run_time", T.TimestampType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("target_path", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("overall_success", T.BooleanType()),
+    T.StructField("expectation_type", T.StringType()),
+    T.StructField("column", T.StringType()),
+    T.StructField("severity", T.StringType()),
+    T.StructField("success", T.BooleanType()),
+    T.StructField("element_count", T.LongType()),
+    T.StructField("missing_count", T.LongType()),
+    T.StructField("unexpected_count", T.LongType()),
+    T.StructField("unexpected_percent", T.DoubleType()),
+    T.StructField("observed_value", T.LongType()),
+])
+HISTORY_COLUMNS = HISTORY_SCHEMA.fieldNames()
+
 
 def flatten_reports(reports: DataFrame) -> DataFrame:
     """One row per check of each report, with the report's fields repeated."""
@@ -34,9 +61,8 @@ def flatten_quality_reports(spark: SparkSession, root: str) -> DataFrame:
 CHECK_KEY = ["target_path", "expectation_type", "column"]
 
 
-def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+def monthly_trend(flat: DataFrame) -> DataFrame:
     """Each check's monthly failure rate and unexpected percentages."""
-    flat = flatten_quality_reports(spark, root)
     return flat.groupBy("target_path", F.date_format("run_time", "yyyy-MM").alias("month"),
                         "expectation_type", "column").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -47,6 +73,11 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly trend of every check in the lake's reports."""
+    return monthly_trend(flatten_quality_reports(spark, root))
+
+
 def failure_streaks(flat: DataFrame) -> DataFrame:
     """Longest and current runs of consecutive failures per check (gaps and islands).
 
@@ -97,6 +128,42 @@ def row_count_drift(spark: SparkSession, root: str) -> DataFrame:
     return out.select("*", change.alias("change"), F.coalesce(change < 0, F.lit(False)).alias("shrank"))
 
 
+def history_table(spark: SparkSession, path: str, name: str) -> CuratedTable:
+    """The report history stored at ``path``, one row per report and check, partitioned by month."""
+    return CuratedTable(spark, path, name, HISTORY_SCHEMA, ["month"])
+
+
+def history_rows(reports: DataFrame) -> DataFrame:
+    """Nested reports as rows of the history."""
+    return flatten_reports(reports).withColumn("month", F.date_format("run_time", "yyyy-MM")).select(*HISTORY_COLUMNS)
+
+
+def record_reports(history: CuratedTable, reports: DataFrame, work: str) -> DataFrame:
+    """Add ``reports`` to the history, each in place of an older one with the same time stamp.
+
+    Only the months of these reports are written. Recording the same reports again changes
+    nothing, also after a stop.
+    """
+    history.recover()
+    new = history_rows(reports)
+    held = rows_in(history.read(), [r.asDict() for r in partitions_of(new, history.parts).collect()], history.parts)
+    kept = held.join(new.select("timestamp_utc").distinct(), "timestamp_utc", "left_anti")
+    write_partitioned(new.unionByName(kept), f"{work}/staged", history.parts)
+    history.replace_from(f"{work}/staged", [])
+    return history.register().select(*HISTORY_COLUMNS)
+
+
+def quality_report_history_write(spark: SparkSession, root: str, run_time: str = "20260702T021000Z",
+                                 target: str = "lake://curated/orders/") -> DataFrame:
+    """The report history after validating the published table and recording that run."""
+    lake = OrderLake(spark, root)
+    work = new_work_path(spark, "report_history")
+    history = history_table(spark, f"{work}/history", f"quality_history_{work[-12:]}")
+    write_partitioned(history_rows(lake.quality_reports), history.path, history.parts)
+    run = validate_table(lake.published_orders, target, f"{work}/reports", timestamp_utc=run_time, fail_on_critical=False)
+    return record_reports(history, spark.read.schema(QUALITY_REPORT_SCHEMA).json(run.report_path), f"{work}/run")
+
+
 # DuckDB statements of the report-history analyses, used to test the plans above.
 FLATTEN_QUALITY_REPORTS_SQL = """
 SELECT q.timestamp_utc, strptime(q.timestamp_utc, '%Y%m%dT%H%M%SZ') AS run_time, q.target_path,
@@ -161,3 +228,20 @@ SELECT timestamp_utc, target_path, row_count, previous_row_count,
 FROM (SELECT *, lag(row_count) OVER (PARTITION BY target_path ORDER BY timestamp_utc) AS previous_row_count
       FROM quality_reports)
 """
+
+# The history after recording a validation of ``published_orders`` at 2026-07-02 02:10 UTC.
+QUALITY_REPORT_HISTORY_SQL = f"""
+WITH suite AS ({SUITE_SQL}),
+run AS (
+  SELECT '20260702T021000Z' AS timestamp_utc, TIMESTAMP '2026-07-02 02:10:00' AS run_time, 'lake://curated/orders/' AS target_path,
+    max(observed_value) OVER () AS row_count, bool_and(success OR severity <> 'critical') OVER () AS overall_success, *
+  FROM suite
+)
+SELECT timestamp_utc, CAST(check_index AS INTEGER) AS check_index, run_time, strftime(run_time, '%Y-%m') AS month, target_path,
+  row_count, overall_success, expectation_type, "column", severity, success, element_count, missing_count, unexpected_count,
+  unexpected_percent, observed_value
+FROM (
+  SELECT * EXCLUDE (sample_values) FROM ({FLATTEN_QUALITY_REPORTS_SQL}) WHERE timestamp_utc NOT IN (SELECT timestamp_utc FROM run)
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (n) FROM run)
+"""
