@@ -1,11 +1,12 @@
 """I-Match document fingerprints over randomised lexicons.
 
 Only terms within a band of inverse document frequency count: terms that most documents
-hold say nothing about a text, and terms found almost nowhere are often errors. A
-fingerprint hashes the sorted distinct terms that a text shares with each of several
-random subsets of that lexicon. Every subset comes in ever sparser versions, and a text
-uses the sparsest one that still holds any of its terms, so that short and long texts
-alike are described by few terms at a time and an edit changes only some of the hashes.
+hold say nothing about a text, and terms found almost nowhere are often errors. Many random
+subsets of that lexicon are fixed in advance, from half of its terms down to one in a
+thousand. A fingerprint holds one hash for each subset, over all distinct terms that the text
+shares with it. An edit changes the hashes of large subsets almost surely and those of small
+ones seldom; small subsets in turn hold no term of a short text. Two texts are therefore
+compared by those subsets of which they hold few terms.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.llm.columns import with_text_columns
-from orderlake.llm.storage import keep, read_table
+from orderlake.llm.storage import read_table
 from orderlake.llm.words import HashIndex, mix, scan_words
 
 LEAST_SHARE, MOST_SHARE = 0.001, 0.05
-SUBSETS = 64
-_DIGITS = 4
+SIZES = 10
+SUBSETS = 32  # of each size
 _SPLITS = 64
 
 
@@ -55,8 +56,9 @@ def lexicon(docs: DataFrame, text_column: str = "text", least_share: float = LEA
     return HashIndex(chosen["term"].to_numpy(np.int64).view(np.uint64))
 
 
-def _fingerprints(column: pa.Array, terms: HashIndex) -> list[str]:
-    out: list[str] = []
+def _hashes(column: pa.Array, terms: HashIndex) -> np.ndarray:
+    """One byte for each text, size and subset; 0 if the text holds none of the subset's terms."""
+    out = np.zeros((len(column), SIZES, SUBSETS), np.uint8)
     for block in scan_words(column):
         texts = len(block.bounds) - 1
         text = np.repeat(np.arange(texts), np.diff(block.bounds))
@@ -70,35 +72,63 @@ def _fingerprints(column: pa.Array, terms: HashIndex) -> list[str]:
         text, values = text[order], values[order]
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (values[1:] != values[:-1])
-        text, values = text[new], values[new]
-        used, starts = np.unique(text, return_index=True)
-        hashes = np.zeros((texts, SUBSETS), ">u2")
-        spans = np.diff(starts, append=len(text))
-        for subset in range(SUBSETS if len(used) else 0):
-            drawn = mix(values + np.uint64((subset + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-            # The sparser version k of a subset keeps terms whose draw lies below 2**-k.
-            version = np.frexp((drawn >> np.uint64(11)).astype(np.float64))[1]
-            least = np.repeat(np.minimum.reduceat(version, starts), spans)
-            hashes[used, subset] = mix(np.add.reduceat(np.where(version == least, drawn, np.uint64(0)), starts)) >> np.uint64(48)
-        digits = hashes.tobytes().hex()
-        width = SUBSETS * _DIGITS
-        out += [digits[i * width:(i + 1) * width] for i in range(texts)]
+        text, values = text[new] + block.first, values[new]
+        for subset in range(SUBSETS):
+            owner, drawn = text, mix(values + np.uint64((subset + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+            for size in range(SIZES):
+                # A term belongs to the subset of this size if its draw lies below 2 ** -(size + 1).
+                inside = drawn < np.uint64(1 << 63 - size)
+                owner, drawn = owner[inside], drawn[inside]
+                if not len(owner):
+                    break
+                starts = np.flatnonzero(np.diff(owner, prepend=-1))
+                out[owner[starts], size, subset] = mix(np.add.reduceat(drawn, starts)) % np.uint64(255) + np.uint64(1)
     return out
 
 
+def _digits(hashes: np.ndarray) -> pa.Array:
+    digits, width = hashes.tobytes().hex(), 2 * SIZES * SUBSETS
+    return pa.array([digits[i * width:(i + 1) * width] for i in range(len(hashes))], pa.string())
+
+
+def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal hashes, from 0 to 1, among subsets that hold a term of either text. Sizes
+    at which more than three quarters of the subsets do are left out, unless all others are empty."""
+    filled = (a > 0) | (b > 0)
+    held, same = filled.sum(2), (filled & (a == b)).sum(2)
+    few = held <= SUBSETS * 3 // 4
+    few |= ((held * few).sum(1) == 0)[:, None]
+    held, same = (held * few).sum(1), (same * few).sum(1)
+    return np.where(held > 0, same / np.maximum(held, 1), 1.0)
+
+
 def add_fingerprint(docs: DataFrame, terms: HashIndex, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``docs`` with a fingerprint of each whole text: four hexadecimal digits per subset.
+    """``docs`` with a fingerprint of each whole text: two hexadecimal digits for each subset.
 
     Equal texts have equal fingerprints; null and empty texts and texts without words
     have all zeros. A column of ``docs`` called ``name`` is replaced.
     """
-    return with_text_columns(docs, text_column, [T.StructField(name, T.StringType())], lambda texts: [pa.array(_fingerprints(texts, terms), pa.string())])
+    return with_text_columns(docs, text_column, [T.StructField(name, T.StringType())], lambda texts: [_digits(_hashes(texts, terms))])
+
 
+def compare_texts(rows: DataFrame, terms: HashIndex, text_column: str, others: list[str]) -> DataFrame:
+    """The fingerprint of ``text_column`` against those of ``others``, text columns as well.
+
+    Every text column is replaced by its fingerprint; ``near_<other>`` is the likeness of the
+    first one's to the other's. Texts without words are alike.
+    """
+    texts = [text_column, *others]
+    kept = [c for c in rows.columns if c not in texts]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = {c: _hashes(batch.column(c), terms) for c in texts}
+            near = [pa.array(_likeness(hashes[text_column], hashes[c])) for c in others]
+            yield pa.record_batch([*[batch.column(c) for c in kept], *map(_digits, hashes.values()), *near],
+                                  [*kept, *texts, *[f"near_{c}" for c in others]])
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of the subsets whose hashes agree, from 0 to 1."""
-    places = range(1, SUBSETS * _DIGITS, _DIGITS)
-    return sum((F.substring(a, i, _DIGITS) == F.substring(b, i, _DIGITS)).cast("int") for i in places) / float(SUBSETS)
+    made = [T.StructField(c, T.StringType()) for c in texts] + [T.StructField(f"near_{c}", T.DoubleType()) for c in others]
+    return rows.select(*kept, *texts).mapInArrow(run, T.StructType([*rows.select(*kept).schema.fields, *made]))
 
 
 def with_next_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -134,10 +164,7 @@ def edited_document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     terms = lexicon(docs)
     n, third = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (n - third).cast("int")), F.substring("next_text", F.lit(1), third))
-    texts = with_next_text(docs).select("doc_id", "text", edited.alias("edited"), n.cast("long").alias("n_chars"))
-    made = add_fingerprint(add_fingerprint(texts, terms), terms, "edited", "edited_fingerprint")
-    prints = keep(made.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint"), "edited")
-    following = with_next_text(prints, text_column="fingerprint").withColumnRenamed("fingerprint", "own").dropDuplicates(["doc_id", "own"])
-    return prints.join(following, prints["doc_id"].eqNullSafe(following["doc_id"]) & (F.col("fingerprint") == F.col("own"))).select(
-        prints["doc_id"], "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), likeness(F.col("fingerprint"), F.col("next_text")).alias("near_next"))
+    texts = with_next_text(docs).select(
+        "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "text", edited.alias("edited"), F.col("next_text").alias("next"))
+    return compare_texts(texts, terms, "text", ["edited", "next"]).select(
+        "doc_id", "n_chars", "edited_sha256", F.col("text").alias("fingerprint"), F.col("edited").alias("edited_fingerprint"), "near_edited", "near_next")
