@@ -78,7 +78,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     low = index.where("whole or one = 0").select("slot", "part", F.col("bits").alias("a"))
     high = index.where("whole or one = 1").select("slot", "part", F.col("bits").alias("b"), "whole")
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return low.join(high, ["slot", "part"]).where((~F.col("whole") | (F.col("a") < F.col("b"))) & apart.between(1, max_bits)).select("a", "b")
+    # Spark's size estimates leave out that rows are multiplied above, so it would broadcast the index.
+    return low.join(high.hint("merge"), ["slot", "part"]).where((~F.col("whole") | (F.col("a") < F.col("b"))) & apart.between(1, max_bits)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
