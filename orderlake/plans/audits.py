@@ -3,7 +3,7 @@ text is cleaned, and column profiles for a first look at a drop."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.currency import clean_currency
@@ -68,20 +68,29 @@ def coerce_price(spark: SparkSession, root: str) -> DataFrame:
                         "rows")
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 over the texts of ``columns``, each with its length; null differs from every text."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def resent_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders sent in two or more files, their distinct versions and publication."""
     lake = OrderLake(spark, root)
     drops = raw_drops(lake).where(F.col("order_id").isNotNull())
     others = [c for c in RAW_COLUMNS if c != "order_id"]
-    # Collapse exact copies per file first; a resend storm of one order shrinks map-side.
-    versions = drops.select("order_id", "source_file", *others).distinct()
+    # Most orders come in one file: only those in several have their versions counted.
+    resent = drops.groupBy("order_id").agg(F.min("source_file").alias("first"), F.max("source_file").alias("last")).where("first <> last")
+    # A digest stands for the row, so that its columns are not shuffled to be counted.
+    sent = drops.select("order_id", "source_file", "status", "date", row_digest(others).alias("row"))
+    versions = sent.join(resent.select("order_id"), "order_id", "left_semi").distinct()
     per_order = versions.groupBy("order_id").agg(
         F.count_distinct("source_file").alias("files"),
-        F.count_distinct(F.struct(*others)).alias("versions"),
+        F.count_distinct("row").alias("versions"),
         F.count_distinct("status").alias("statuses"),
         F.min("date").alias("first_drop_date"),
         F.max("date").alias("last_drop_date"),
-    ).where(F.col("files") >= 2)
+    )
     published = (lake.published_orders.where(F.col("order_id").isNotNull())
                  .select("order_id").distinct().withColumn("in_published", F.lit(True)))
     return per_order.join(published, "order_id", "left").select(

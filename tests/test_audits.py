@@ -92,3 +92,15 @@ def test_retry_detection_finds_an_identical_reupload(spark, tmp_path, sf_small):
     pd.concat([manifest, row]).to_parquet(table_path(root, "drop_files"), coerce_timestamps="us")
     got = [tuple(r) for r in files.retry_file_detection(spark, root).collect()]
     assert (first + ".again", first, len(again)) in got
+
+
+def test_resent_orders_shuffle_no_whole_rows(spark, data_dir):
+    plan = audits.resent_orders(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("product_name" in line for line in grouped)
+
+
+def test_row_digest_tells_nulls_and_borders_apart(spark):
+    rows = [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("-", "ab"), ("ab", None), ("a", "b")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    assert df.select(audits.row_digest(["x", "y"])).distinct().count() == 6
