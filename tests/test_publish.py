@@ -9,7 +9,7 @@ import os
 import pytest
 
 from orderlake.operators.merging import merge_by_key, replace_partitions, upsert_changes
-from orderlake.plans.publish import PublishRejected, publish_incremental, run_daily_transform
+from orderlake.plans.publish import PublishRejected, publish_incremental, published_vs_rebuilt, run_daily_transform
 from orderlake.schemas import CURATED_COLUMNS, RAW_COLUMNS
 from orderlake.sources.curated import BookmarkLog, CuratedTable
 
@@ -277,3 +277,14 @@ def test_partition_filter_edge_cases(spark):
     pick = [{"region": "US", "year": None, "month": None}, {"region": "U S/1", "year": 2026, "month": 1}]
     assert sorted(r[0] for r in rows_in(df, pick).collect()) == ["b", "c"]
     assert sorted(r[0] for r in rows_outside(df, pick).collect()) == ["a", "d"]
+
+
+def test_comparing_with_a_rebuild_shuffles_by_order_only(spark, data_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = published_vs_rebuilt(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any("product_name" in line for line in dealt)
