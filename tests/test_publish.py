@@ -177,6 +177,19 @@ def test_upsert_change_tags(spark):
     assert got == [("", "kept"), ("a", "unchanged"), ("b", "unchanged"), ("c", "updated"), ("d", "inserted")]
 
 
+def test_upsert_shuffles_each_side_once(spark):
+    from orderlake.operators.cleaning import dedup_any
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        rows = spark.range(100).selectExpr("string(id) AS order_id", "double(id) AS v")
+        plan = upsert_changes(rows, dedup_any(rows))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 def test_incremental_candidate_matches_sql(spark, sf_mid):
     from orderlake.plans.publish import INCREMENTAL_CANDIDATE_SQL, incremental_publish
     from orderlake.plans.rebuild import REBUILT_ORDERS_SQL
