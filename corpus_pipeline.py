@@ -51,7 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     Rows without an id stay; of rows that repeat the least id, one stays.
     """
     groups = near_duplicate_groups(docs.where(F.col("doc_id").isNotNull()))
-    kept = groups.select(F.col("component_id").alias("kept")).distinct()
+    # One row per group, too many to broadcast through the driver.
+    kept = groups.select(F.col("component_id").alias("kept")).distinct().hint("merge")
     first = docs.where(F.col("doc_id").isNotNull()).join(kept, docs["doc_id"] == F.col("kept"), "left_semi").dropDuplicates(["doc_id"])
     return first.unionByName(docs.where(F.col("doc_id").isNull()))
 

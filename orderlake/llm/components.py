@@ -2,7 +2,8 @@
 
 Every round points nodes at the smallest node they know, first through larger
 neighbours, then through smaller ones, until all links of a component lead to its
-smallest node. Links stay distributed; only a count and a checksum reach the driver.
+smallest node. Links stay distributed; only a count and a checksum reach the driver. Joins
+sort both sides, since a broadcast would pass through the driver.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from orderlake.llm.storage import keep
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.join(least, "a").where("b > a and b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.join(least.hint("merge"), "a").where("b > a and b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 

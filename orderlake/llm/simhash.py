@@ -94,10 +94,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     prints = keep(add_fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     distinct = keep(prints.groupBy("bits").agg(F.min("id").alias("least")), "distinct-fingerprints")
     roots = connected_components(close_fingerprints(distinct.select("bits"), max_bits))
-    rooted = distinct.join(roots, distinct["bits"] == roots["node"], "left").select(
+    # Tables with a row per fingerprint are joined by sorting: a broadcast would pass through the driver.
+    rooted = distinct.join(roots.hint("merge"), distinct["bits"] == roots["node"], "left").select(
         "bits", "least", F.coalesce("root", "bits").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("bits", "component_id")
-    return prints.join(named, "bits").select(
+    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")).hint("merge"), "root").select("bits", "component_id")
+    return prints.join(named.hint("merge"), "bits").select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
