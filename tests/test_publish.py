@@ -228,6 +228,37 @@ def test_replay_resumes_and_equals_one_merge(spark, lake, tmp_path):
     assert sorted(r["batch_id"] for r in log.entries().collect()) == [0, 1, 2]
 
 
+def test_replay_rewrites_partitions_less_often_than_daily(spark, lake, tmp_path):
+    from orderlake.plans.publish import replay_days
+
+    table, log, work = lake
+    names = [f"d{i:02d}" for i in range(8)]
+    drops = raw_rows(spark, [(o, "2026-01-05 10:00:00", i, n) for i, n in enumerate(names) for o in ("o1", f"new{i}", None)])
+    replayed = replay_days(spark, drops, manifest(spark, names), table, log, work + "/a")
+    want = [("o1", 7), (None, 7), *((f"new{i}", i) for i in range(8))]
+    assert sorted(((r["order_id"], r["quantity"]) for r in replayed.collect()), key=repr) == sorted(want, key=repr)
+    assert sorted(r["batch_id"] for r in log.entries().collect()) == list(range(8))
+    assert len(table.changes()) < 5
+
+
+def test_added_batches_are_read_at_once_and_survive_a_stop(spark, lake):
+    from orderlake.plans.publish import clean_batch
+    from orderlake.sources.lake import read_curated
+
+    table, _, work = lake
+    files = manifest(spark, ["d1", "d2", "d3"])
+    publish(spark, lake, raw_rows(spark, [("o1", "2026-01-05 10:00:00", 1, "d1"), ("o2", "2026-03-05 10:00:00", 1, "d1")]), files)
+    table.add_batch(clean_batch(raw_rows(spark, [("o1", "2026-02-05 10:00:00", 1, "d2")]), files))
+    table.add_batch(clean_batch(raw_rows(spark, [("o1", "2026-04-05 10:00:00", 1, "d3"), ("o3", "junk", 1, "d3")]), files))
+    want = [("o1", 4), ("o2", 3), ("o3", None)]
+    assert ids_by_month(read_curated(spark, table.path)) == [("o1", 1), ("o2", 3)]
+    assert ids_by_month(table.read()) == want
+    # Another job finds the batches of a run that stopped, and writes them before its own change.
+    later = CuratedTable(spark, table.path, table.name)
+    later.recover()
+    assert ids_by_month(read_curated(spark, table.path)) == ids_by_month(later.read()) == want
+
+
 def test_upsert_writes_back_and_clears_emptied_partitions(spark, lake):
     from orderlake.plans.publish import clean_batch, upsert_into
 
